@@ -46,3 +46,16 @@ def test_approx_p95_within_rank_bound(spark):
     n = len(vals)
     ranks = [i + 1 for i, v in enumerate(vals) if v == got]
     assert any(abs(r - 0.95 * n) <= 0.005 * n + 1 for r in ranks)
+
+
+def test_jdbc_round_trip(spark):
+    folder = data_dir("sf0.01")
+    assert_same(windows.jdbc_sink_query(spark, folder), duck(folder), windows.JDBC_SINK_SQL)
+
+
+def test_incremental_pending_matches_sql(spark):
+    from vibrascope.plans import pipeline
+    for scale in ("sf0.01", "odd"):
+        folder = data_dir(scale)
+        assert_same(pipeline.incremental_pending_query(spark, folder), duck(folder),
+                    pipeline.INCREMENTAL_PENDING_SQL)

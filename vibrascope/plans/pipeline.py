@@ -237,3 +237,15 @@ def windows_replace_query(spark: SparkSession, folder: str) -> DataFrame:
                                       SAMPLING_RATE_HZ), "windows-new")
     tables.replace_windows(new.drop("filename"), new.select("file_id"))
     return new.select("filename", "file_id", "window_index", "label", *FEATURES)
+
+
+INCREMENTAL_PENDING_SQL = """
+WITH s AS (SELECT min(path) AS path, filename
+           FROM (SELECT path, regexp_extract(path, '([^/]*)$', 1) AS filename FROM recordings
+                 WHERE ends_with(path, '.mat') AND NOT regexp_matches(path, '(^|/)[._]'))
+           GROUP BY filename),
+firsts AS (SELECT filename, arg_min(load_status, file_id) AS st FROM source_files GROUP BY filename)
+SELECT s.filename, s.path, coalesce(f.st, 'new') AS ledger_status
+FROM s LEFT JOIN firsts f USING (filename)
+WHERE s.filename NOT IN (SELECT filename FROM source_files WHERE load_status = 'loaded')
+"""

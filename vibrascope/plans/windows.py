@@ -372,3 +372,15 @@ SELECT file_id, filename, machine_condition AS stored_condition,
        load_status
 FROM named WHERE machine_condition IS DISTINCT FROM rule_condition
 """
+
+
+def jdbc_sink_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Current windows appended to an embedded database and read back."""
+    from vibrascope.sources.jdbc import append_rows, embedded_url, read_rows
+    rows = current_windows(read_table(spark, folder, "signal_windows"))
+    url = embedded_url()
+    append_rows(rows, url, "SIGNAL_WINDOWS")
+    return read_rows(spark, url, "SIGNAL_WINDOWS", rows)
+
+
+JDBC_SINK_SQL = "WITH" + CURRENT_WINDOWS_SQL + "SELECT * FROM current_windows"
