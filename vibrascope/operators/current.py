@@ -11,14 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def current_windows(windows: DataFrame) -> DataFrame:
+KEYS = ["window_id", "file_id", "window_index"]
+
+
+def current_windows(windows: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per ``(file_id, window_index)``: the one with the largest id.
 
     A single aggregation with a map-side partial step: copies collapse
     before the shuffle, which is keyed on the window, not the file, so a
-    file with very many windows still spreads over all tasks.
+    file with very many windows still spreads over all tasks. ``columns``
+    names the value columns a caller needs (all when None); only those and
+    the keys are read and shuffled.
     """
-    cols = windows.columns
+    if columns is None:
+        cols = windows.columns
+    else:
+        cols = KEYS + [c for c in columns if c not in KEYS]
     newest = F.max_by(F.struct(*cols), F.col("window_id"))
     return (windows.groupBy("file_id", "window_index")
             .agg(newest.alias("_w"))

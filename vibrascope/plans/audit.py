@@ -60,7 +60,7 @@ def integrity_audit(windows: DataFrame, ledger: DataFrame) -> DataFrame:
               .agg(F.countDistinct("window_id").alias("n"))
               .select(F.lit("window_orphan").alias("rule"), "n"))
 
-    stored = (current_windows(windows).groupBy("file_id")
+    stored = (current_windows(windows, []).groupBy("file_id")
               .agg(F.count(F.lit(1)).alias("stored")))
     mismatch = (ledger.join(stored, "file_id", "left")
                 .agg(F.count_if(~F.col("n_windows").eqNullSafe(

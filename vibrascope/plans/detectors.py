@@ -15,7 +15,8 @@ from vibrascope.sources.tables import read_table
 
 
 def binary_targets_query(spark: SparkSession, folder: str) -> DataFrame:
-    return binary_targets(current_windows(read_table(spark, folder, "signal_windows")))
+    return binary_targets(current_windows(read_table(spark, folder, "signal_windows"),
+                                          ["label", "crest_factor"]))
 
 
 def classification_report_query(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,8 @@ def _one_row(spark: SparkSession, schema: str, values: tuple) -> DataFrame:
 def condition_summary(windows: DataFrame) -> DataFrame:
     """Per stored label: window count and rounded mean kurtosis, crest factor
     and spectral energy (NULL values ignored)."""
-    return (current_windows(windows).groupBy("label").agg(
+    cw = current_windows(windows, ["label", "kurtosis", "crest_factor", "spectral_energy"])
+    return (cw.groupBy("label").agg(
         F.count(F.lit(1)).alias("n_windows"),
         F.round(F.avg("kurtosis"), 3).alias("avg_kurtosis"),
         F.round(F.avg("crest_factor"), 3).alias("avg_crest_factor"),
@@ -49,7 +50,7 @@ def condition_summary_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def class_distribution(windows: DataFrame) -> DataFrame:
     """Windows per stored label, most frequent first."""
-    return (current_windows(windows).groupBy("label")
+    return (current_windows(windows, ["label"]).groupBy("label")
             .agg(F.count(F.lit(1)).alias("n_windows"))
             .orderBy(F.desc("n_windows"), "label"))
 
@@ -61,7 +62,7 @@ def class_distribution_query(spark: SparkSession, folder: str) -> DataFrame:
 def supervision_split(windows: DataFrame) -> DataFrame:
     """Sizes of the unlabelled ('unknown') and labelled parts; both rows
     are always present."""
-    cw = current_windows(windows)
+    cw = current_windows(windows, ["label"])
     unknown = (F.col("label") == "unknown").cast("long")
     sums = cw.agg(F.coalesce(F.sum(unknown), F.lit(0)).alias("u"),
                   F.count(F.lit(1)).alias("n"))
@@ -94,7 +95,7 @@ def run_totals(windows: DataFrame, ledger: DataFrame) -> DataFrame:
     Both counts come from one aggregation over the union of the two inputs,
     so no join is needed.
     """
-    w = current_windows(windows).select(F.lit(1).alias("w"), F.lit(0).alias("f"))
+    w = current_windows(windows, []).select(F.lit(1).alias("w"), F.lit(0).alias("f"))
     f = ledger.select(F.lit(0).alias("w"),
                       (F.col("load_status") == "loaded").cast("int").alias("f"))
     both = w.unionByName(f)
@@ -112,7 +113,7 @@ def windows_with_files(windows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Current windows with their ledger file name and condition; windows
     without a ledger row drop out."""
     files = broadcast_if_small(ledger.select("file_id", "filename", "machine_condition"))
-    return (current_windows(windows)
+    return (current_windows(windows, ["label", "spectral_energy"])
             .select("window_id", "file_id", "window_index", "label", "spectral_energy")
             .join(files, "file_id")
             .select("window_id", "file_id", "window_index", "filename",
@@ -144,7 +145,8 @@ def fault_share_by_file_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def normal_energies(windows: DataFrame) -> DataFrame:
     """Current windows labelled exactly 'normal'."""
-    return current_windows(windows).where(F.col("label") == "normal")
+    return current_windows(windows, ["label", "spectral_energy"]).where(
+        F.col("label") == "normal")
 
 
 def normal_energy_p95_value(windows: DataFrame) -> float | None:
@@ -203,7 +205,8 @@ def high_energy_normal_windows_query(spark: SparkSession, folder: str) -> DataFr
 
 def energy_delta(windows: DataFrame) -> DataFrame:
     """Each window's energy minus that of the previous window of its file."""
-    cw = current_windows(windows).select("file_id", "window_index", "spectral_energy")
+    cw = current_windows(windows, ["spectral_energy"]).select(
+        "file_id", "window_index", "spectral_energy")
     with_prev = previous_value(cw, "file_id", "window_index", "spectral_energy", "_prev")
     return (with_prev.select(
         "file_id", "window_index", "spectral_energy",
@@ -228,7 +231,7 @@ def normal_only_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_matrix(windows: DataFrame) -> DataFrame:
     """Each current window's eight features as one unscaled vector."""
-    return current_windows(windows).select(
+    return current_windows(windows, ["label"] + FEATURES).select(
         "window_id", "label", F.array(*[F.col(f) for f in FEATURES]).alias("features"))
 
 
@@ -240,7 +243,7 @@ def feature_matrix_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_count_mismatch(windows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Ledger rows whose window counter differs from their stored windows."""
-    stored = (current_windows(windows).groupBy("file_id")
+    stored = (current_windows(windows, []).groupBy("file_id")
               .agg(F.count(F.lit(1)).alias("stored_windows")))
     return (ledger.join(stored, "file_id", "left")
             .withColumn("stored_windows", F.coalesce("stored_windows", F.lit(0)).cast("long"))
