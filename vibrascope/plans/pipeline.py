@@ -28,6 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vibrascope.functions.labels import label_etl
 from vibrascope.operators.joins import broadcast_if_small
 from vibrascope.operators.keys import assign_keys
 from vibrascope.operators.segments import check_window
@@ -113,12 +114,11 @@ def new_windows_of(channels: DataFrame, keys: DataFrame, run_ts: dt.datetime,
     feats = features_of_signals(loaded.select("filename", "samples"), window_size, stride,
                                 sampling_rate)
     ids = broadcast_if_small(keys.select("filename", "file_id"))
-    conds = loaded.select("filename", "machine_condition")
-    return (feats.join(ids, "filename").join(broadcast_if_small(conds), "filename")
+    return (feats.join(ids, "filename")
             .select(((F.col("file_id") * F.lit(2 ** WINDOW_ID_SHIFT)) + F.col("window_index"))
                     .cast("long").alias("window_id"),
                     "file_id", "window_index", *FEATURES,
-                    F.col("machine_condition").alias("label"),
+                    label_etl(F.col("filename")).alias("label"),
                     F.lit(run_ts).cast("timestamp_ntz").alias("created_at"), "filename"))
 
 
@@ -136,8 +136,7 @@ def run_load(recordings: DataFrame, tables: Tables, window_size: int = WINDOW_SI
     files = recording_files(recordings)
     todo = files if full_reload else files.join(
         pending_names(files, ledger0).select("filename"), "filename", "left_semi")
-    keys = tables.stage(assign_keys(todo, ledger0, windows0), "keys")
-
+    keys = assign_keys(todo, ledger0, windows0)
     channels = tables.stage(select_channels(with_content(todo, recordings)), "channels")
     outcomes = tables.stage(
         outcomes_of(channels, window_size, stride).drop("samples")
@@ -147,18 +146,16 @@ def run_load(recordings: DataFrame, tables: Tables, window_size: int = WINDOW_SI
     reserve = outcomes.where(F.col("is_new")).select(
         "filename", "file_id", "machine_condition", F.lit(0).alias("n_windows"),
         F.lit("pending").alias("load_status"), F.lit(None).cast("string").alias("load_error"))
-    reserved = tables.stage(upsert_ledger(ledger0, reserve, run_ts, sampling_rate),
-                            "ledger-reserved")
-    tables.write_ledger(reserved)
+    tables.write_ledger(upsert_ledger(ledger0, reserve, run_ts, sampling_rate))
 
     new_windows = tables.stage(
-        new_windows_of(channels, keys, run_ts, window_size, stride, sampling_rate), "windows-new")
+        new_windows_of(channels, outcomes, run_ts, window_size, stride, sampling_rate),
+        "windows-new")
     loaded_ids = outcomes.where(F.col("load_status") == "loaded").select("file_id")
     tables.replace_windows(new_windows.drop("filename"), loaded_ids)
 
-    final = tables.stage(upsert_ledger(tables.stage(tables.ledger(), "ledger-mid"),
-                                       outcomes, run_ts, sampling_rate), "ledger-final")
-    tables.write_ledger(final)
+    # write_ledger stages the merged rows before it overwrites the table.
+    tables.write_ledger(upsert_ledger(tables.ledger(), outcomes, run_ts, sampling_rate))
 
     ledger1 = tables.ledger()
     totals = run_totals(tables.windows(), ledger1).first().asDict()
