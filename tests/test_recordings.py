@@ -135,3 +135,13 @@ def test_window_features_match_brute_force(spark):
                 assert row[f] is None, (key, f)
             else:
                 assert row[f] == pytest.approx(e, rel=1e-7, abs=1e-9), (key, f)
+
+
+def test_content_join_by_complement_gives_same_rows(spark):
+    from vibrascope.sources.recordings import recording_files, with_content
+    rec = spark.read.parquet(data_dir("sf0.01") + "/recordings.parquet")
+    files = recording_files(rec)
+    direct = sorted((r.path, r.filename) for r in with_content(files, rec).collect())
+    by_others = sorted((r.path, r.filename) for r in with_content(files, rec, 5).collect())
+    by_shuffle = sorted((r.path, r.filename) for r in with_content(files, rec, 1).collect())
+    assert direct == by_others == by_shuffle and len(direct) == files.count()

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vibrascope.functions.labels import base_name
-from vibrascope.operators.joins import broadcast_if_small
+from vibrascope.operators.joins import BROADCAST_MAX_ROWS
 from vibrascope.sources.matfile import choose_channel, decode
 
 LISTING_COLUMNS = ["path", "modification_time", "length"]
@@ -75,13 +75,24 @@ def recording_files(listing: DataFrame) -> DataFrame:
             .select("_f.path", "filename", "_f.length", "_f.modification_time"))
 
 
-def with_content(files: DataFrame, recordings: DataFrame) -> DataFrame:
+def with_content(files: DataFrame, recordings: DataFrame,
+                 max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """The chosen files joined to their content (path, filename, content).
 
-    The chosen-path list is broadcast behind a size check, so the content
-    side is streamed, never shuffled.
+    The content side is never shuffled while either the chosen paths or the
+    other listed paths fit a broadcast: the smaller of the two is broadcast
+    (a semi join with the chosen ones, or an anti join with the others,
+    which only listing columns were shuffled to find). Only when both are
+    large is the content joined by shuffle.
     """
-    chosen = broadcast_if_small(files.select("path", "filename"))
+    chosen = files.select("path", "filename")
+    if chosen.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return recordings.select("path", "content").join(F.broadcast(chosen), "path")
+    others = recordings.select("path").join(chosen, "path", "left_anti")
+    if others.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        return (recordings.select("path", "content")
+                .join(F.broadcast(others), "path", "left_anti")
+                .select("path", base_name(F.col("path")).alias("filename"), "content"))
     return recordings.select("path", "content").join(chosen, "path")
 
 
