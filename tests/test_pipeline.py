@@ -80,8 +80,9 @@ def test_load_rerun_retry_and_reload(spark, tables):
     # Running the same reload again changes nothing.
     before = sorted(tuple(r) for r in w.collect())
     res2 = run_load(_recordings(spark, reload_files), tables, run_ts=T3, full_reload=True)
-    assert sorted(r.asDict().items() for r in res2.processed.collect()) == sorted(
-        r.asDict().items() for r in res.processed.collect())
+    got2 = sorted(tuple(r) for r in res2.processed.collect())
+    got1 = sorted(tuple(r) for r in res.processed.collect())
+    assert got2 == got1, (got1, got2)
     assert sorted(tuple(r) for r in tables.windows().collect()) == before
 
 
