@@ -14,6 +14,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vibrascope.session import materialize
+
 # Relative rank accuracy of the bracketing sketch (rank error <= n / this).
 SKETCH_ACCURACY = 100_000
 
@@ -63,9 +65,11 @@ def exact_quantile_value(df: DataFrame, col: str, q: float) -> float | None:
     With sorted values v1..vn, the result is the value at position
     1 + q·(n-1), interpolated between its neighbours; NULL for no values.
     """
-    n = df.where(F.col(col).isNotNull()).count()
+    values = materialize(df.select(col).where(F.col(col).isNotNull()))
+    n = values.count()
     if n == 0:
         return None
+    df = values
     pos = 1 + q * (n - 1)
     k1, k2 = math.floor(pos), math.ceil(pos)
     got = kth_values(df, col, sorted({k1, k2}), n)

@@ -15,6 +15,7 @@ from vibrascope.operators.metrics import classification_report
 from vibrascope.operators.quantiles import exact_quantile_value
 from vibrascope.operators.sampling import seeded_sample, stratified_split
 from vibrascope.schemas import FEATURES
+from vibrascope.session import materialize
 from vibrascope.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -28,7 +29,10 @@ MAX_SAMPLES = 256
 
 
 def _windows(spark: SparkSession, folder: str) -> DataFrame:
-    return current_windows(read_table(spark, folder, "signal_windows"))
+    """Current windows, materialised once: every query here reads them
+    several times (counts, cut-offs, fitting, scoring)."""
+    return materialize(current_windows(read_table(spark, folder, "signal_windows"),
+                                       ["label"] + FEATURES))
 
 
 def complete_rows(windows: DataFrame) -> DataFrame:
@@ -71,7 +75,8 @@ def fit_detector(train: DataFrame, seed: int = SEED, n_trees: int = N_TREES,
                  contamination: float = CONTAMINATION) -> Detector:
     """Fit on the normal, complete rows of ``train``; the threshold is the
     (1 - contamination) quantile of the training rows' scores."""
-    normal = complete_rows(train.where(F.col("label") == "normal"))
+    normal = materialize(complete_rows(train.where(F.col("label") == "normal"))
+                         .select("window_id", *FEATURES))
     nodes, psi = fit_forest(normal, "window_id", FEATURES, n_trees, max_samples, seed)
     nodes = nodes.cache()
     forest = load_forest(nodes, FEATURES, psi)
@@ -118,12 +123,12 @@ def anomaly_experiment(windows: DataFrame, seed: int = SEED) -> tuple[DataFrame,
 
     Returns the classification report and the sizes of each step.
     """
-    complete = complete_rows(windows)
+    complete = materialize(complete_rows(windows))
     n_all = windows.count()
     n_complete = complete.count()
     sample = seeded_sample(complete, "window_id", SAMPLE_FRACTION, seed)
-    rows, sizes = stratified_split(sample, "window_id", "label", TEST_FRACTION, seed)
-    rows = rows.cache()
+    rows, sizes = stratified_split(materialize(sample), "window_id", "label", TEST_FRACTION, seed)
+    rows = materialize(rows)
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     detector = fit_detector(train, seed)

@@ -3,9 +3,11 @@
 Parquet tables have no transactions, keys or MERGE, so updates are staged:
 merged rows are first written to a staging folder and the table is then
 overwritten from that copy (a table cannot be overwritten from itself).
-The feature table is partitioned by ``file_bucket = pmod(file_id, 64)``;
-replacing a file's windows rewrites only the buckets of the replaced files,
-with dynamic partition overwrite. Parquet tables do not enforce NOT NULL,
+The feature table is partitioned by ``file_bucket = file_id div 256``:
+blocks of consecutive file ids. New files get consecutive new ids, so an
+incremental run rewrites only the blocks of its new and retried files, with
+dynamic partition overwrite, and each rewritten block holds at most 256
+files' windows. Parquet tables do not enforce NOT NULL,
 so the writers check required columns before writing.
 """
 
@@ -21,7 +23,7 @@ from vibrascope.schemas import LEDGER, WINDOWS
 
 LEDGER_TABLE = "source_files"
 WINDOWS_TABLE = "signal_windows"
-N_BUCKETS = 64
+FILES_PER_BUCKET = 256
 
 # Defaults of omitted columns: SQL expression, and the value as reported.
 DEFAULTS = {
@@ -125,7 +127,7 @@ class Tables:
     @staticmethod
     def _with_bucket(windows: DataFrame) -> DataFrame:
         return windows.select(*[F.col(f.name).cast(f.dataType) for f in WINDOWS.fields],
-                              F.pmod(F.col("file_id"), F.lit(N_BUCKETS)).cast("int")
+                              F.floor(F.col("file_id") / F.lit(FILES_PER_BUCKET)).cast("int")
                               .alias("file_bucket"))
 
     def replace_windows(self, new_windows: DataFrame, file_ids: DataFrame) -> None:
@@ -137,7 +139,7 @@ class Tables:
         """
         ids = file_ids.select(F.col("file_id").cast("long")).distinct()
         buckets = sorted(r[0] for r in ids.select(
-            F.pmod("file_id", F.lit(N_BUCKETS)).cast("int")).distinct().collect())
+            F.floor(F.col("file_id") / F.lit(FILES_PER_BUCKET)).cast("int")).distinct().collect())
         if not buckets:
             return
         old = (self.spark.table(self.windows_name).where(F.col("file_bucket").isin(buckets))
