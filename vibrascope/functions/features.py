@@ -23,6 +23,9 @@ from vibrascope.schemas import FEATURES
 
 # Added to the RMS before dividing, so a silent window has crest factor 0.
 CREST_EPSILON = 1e-10
+# Windows per NumPy pass, whatever the Arrow batch size: 1,024 windows of
+# 2,048 doubles is 16 MB, plus the same again for the spectrum.
+KERNEL_ROWS = 1024
 
 
 def window_matrix(samples: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -121,10 +124,12 @@ def with_features(windows: DataFrame, fs: float, samples_col: str = "samples") -
     keep = [f.name for f in windows.schema.fields if f.name != samples_col]
 
     def task(batches):
-        for batch in batches:
-            cols = [batch.column(c) for c in keep]
-            feats = feature_arrays(batch.column(samples_col), fs)
-            yield pa.RecordBatch.from_arrays(cols + feats, names=keep + FEATURES)
+        for whole in batches:
+            for start in range(0, whole.num_rows, KERNEL_ROWS):
+                batch = whole.slice(start, KERNEL_ROWS)
+                cols = [batch.column(c) for c in keep]
+                feats = feature_arrays(batch.column(samples_col), fs)
+                yield pa.RecordBatch.from_arrays(cols + feats, names=keep + FEATURES)
 
     return windows.mapInArrow(task, out_schema)
 
@@ -137,10 +142,12 @@ def with_magnitudes(windows: DataFrame, samples_col: str = "samples") -> DataFra
     keep = [f.name for f in windows.schema.fields if f.name != samples_col]
 
     def task(batches):
-        for batch in batches:
-            cols = [batch.column(c) for c in keep]
-            yield pa.RecordBatch.from_arrays(
-                cols + [magnitude_arrays(batch.column(samples_col))],
-                names=keep + ["magnitudes"])
+        for whole in batches:
+            for start in range(0, whole.num_rows, KERNEL_ROWS):
+                batch = whole.slice(start, KERNEL_ROWS)
+                cols = [batch.column(c) for c in keep]
+                yield pa.RecordBatch.from_arrays(
+                    cols + [magnitude_arrays(batch.column(samples_col))],
+                    names=keep + ["magnitudes"])
 
     return windows.mapInArrow(task, out_schema)

@@ -8,6 +8,8 @@ compute the eight features in one Arrow pass -> label by file name.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,8 @@ from vibrascope.sources.recordings import (decode_variables, is_recording_path,
                                            recording_files, select_channels, with_content)
 from vibrascope.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 WINDOW_SIZE = 2048
 STRIDE = 512
 SAMPLING_RATE_HZ = 12000
@@ -40,7 +44,10 @@ def recording_scan(recordings: DataFrame) -> DataFrame:
 
 
 def recording_scan_query(spark: SparkSession, folder: str) -> DataFrame:
-    return recording_scan(_recordings(spark, folder))
+    files = recording_scan(_recordings(spark, folder))
+    if log.isEnabledFor(logging.INFO):
+        log.info("recording files found: %d", files.count())
+    return files
 
 
 def name_collisions(recordings: DataFrame) -> DataFrame:
@@ -248,7 +255,10 @@ def build_dataset(recordings: DataFrame, window_size: int = WINDOW_SIZE,
 
 
 def build_dataset_query(spark: SparkSession, folder: str) -> DataFrame:
-    return build_dataset(_recordings(spark, folder))
+    recordings = _recordings(spark, folder)
+    if log.isEnabledFor(logging.INFO):
+        log.info("dataset totals: %s", dataset_totals(recordings).first().asDict())
+    return build_dataset(recordings)
 
 
 def dataset_preview(recordings: DataFrame, rows: int = 5) -> DataFrame:
@@ -284,7 +294,11 @@ def catalogue_presence(catalogue: DataFrame, recordings: DataFrame) -> DataFrame
 
 
 def catalogue_missing_query(spark: SparkSession, folder: str) -> DataFrame:
-    return catalogue_missing(read_table(spark, folder, "catalogue"), _recordings(spark, folder))
+    catalogue, recordings = read_table(spark, folder, "catalogue"), _recordings(spark, folder)
+    if log.isEnabledFor(logging.INFO):
+        log.info("catalogue presence: %s",
+                 catalogue_presence(catalogue, recordings).first().asDict())
+    return catalogue_missing(catalogue, recordings)
 
 
 def catalogue_enrich(catalogue: DataFrame, recordings: DataFrame) -> DataFrame:
