@@ -5,13 +5,13 @@ arrive late, and some are lost. Per (filename, sample_idx) the copy with the
 earliest ``received_at`` wins; among copies with that same time the largest
 amplitude wins (NaN above numbers, NULL below).
 
-Windows are assembled in two shuffles. Samples are first partitioned by
-(filename, block), with blocks of S consecutive positions: de-duplication
-and the gathering of each block into one array then run without another
-exchange. Each block array is then sent to the (at most ceil(W/S)+1)
-windows it overlaps and grouped by (filename, window_index). Keys are
-never a whole recording, so a recording holding a large share of all
-samples still spreads over every task.
+Windows are assembled in three shuffles. Copies are collapsed first, with
+a map-side partial step, keyed by position, so even one packet stored a
+great many times never piles up in one task. The winners are gathered into
+blocks of S consecutive positions, and each block array is sent to the (at
+most ceil(W/S)+1) windows it overlaps and grouped by (filename,
+window_index). Keys are never a whole recording, so a recording holding a
+large share of all samples still spreads over every task.
 """
 
 from __future__ import annotations
@@ -48,9 +48,8 @@ def complete_windows(samples: DataFrame, window_size: int, stride: int) -> DataF
     block = F.floor(F.col("sample_idx") / F.lit(s))
     parts = (samples.select("filename", "sample_idx", "amplitude", "received_at")
              .where(F.col("sample_idx") >= 0)
-             .withColumn("_block", block)
-             .repartition("filename", "_block"))
-    deduped = (parts.groupBy("filename", "_block", "sample_idx").agg(_winner().alias("_w"))
+             .withColumn("_block", block))
+    deduped = (parts.groupBy("filename", "sample_idx", "_block").agg(_winner().alias("_w"))
                .where(F.col("_w.amplitude").isNotNull()))
     blocks = deduped.groupBy("filename", "_block").agg(
         F.collect_list(F.struct(F.col("sample_idx").alias("i"),

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vibrascope.operators.current import current_windows
+from vibrascope.operators.joins import broadcast_if_small
 from vibrascope.schemas import CONDITIONS, LOAD_STATUSES
 from vibrascope.sources.tables import read_table
 
@@ -56,7 +57,8 @@ def integrity_audit(windows: DataFrame, ledger: DataFrame) -> DataFrame:
     key_repeated = (distinct_ids.groupBy("file_id", "window_index").count()
                     .agg(F.sum(F.col("count") - 1).alias("n"))
                     .select(F.lit("window_key_repeated").alias("rule"), "n"))
-    orphan = (distinct_ids.join(ledger.select("file_id").distinct(), "file_id", "left_anti")
+    ledger_ids = broadcast_if_small(ledger.select("file_id").distinct())
+    orphan = (distinct_ids.join(ledger_ids, "file_id", "left_anti")
               .agg(F.countDistinct("window_id").alias("n"))
               .select(F.lit("window_orphan").alias("rule"), "n"))
 
