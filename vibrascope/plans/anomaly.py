@@ -56,10 +56,22 @@ def stratified_split_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class Detector:
-    """A fitted forest with its contamination threshold."""
-
-    def __init__(self, nodes: DataFrame, forest, threshold: float | None):
-        self.nodes, self.forest, self.threshold = nodes, forest, threshold
+    """A fitted forest; its contamination threshold is computed on first use."""
+
+    def __init__(self, nodes: DataFrame, forest, train: DataFrame, contamination: float):
+        self.nodes, self.forest = nodes, forest
+        self._train, self._contamination = train, contamination
+        self._threshold: float | None = None
+        self._has_threshold = False
+
+    @property
+    def threshold(self) -> float | None:
+        """The (1 - contamination) quantile of the training rows' scores."""
+        if not self._has_threshold:
+            scores = score_rows(self._train, self.forest, FEATURES)
+            self._threshold = exact_quantile_value(scores, "score", 1.0 - self._contamination)
+            self._has_threshold = True
+        return self._threshold
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``score`` and ``prediction`` (-1 anomaly, +1 normal)."""
@@ -80,9 +92,7 @@ def fit_detector(train: DataFrame, seed: int = SEED, n_trees: int = N_TREES,
     nodes, psi = fit_forest(normal, "window_id", FEATURES, n_trees, max_samples, seed)
     nodes = nodes.cache()
     forest = load_forest(nodes, FEATURES, psi)
-    train_scores = score_rows(normal.select("window_id", *FEATURES), forest, FEATURES)
-    threshold = exact_quantile_value(train_scores, "score", 1.0 - contamination)
-    return Detector(nodes, forest, threshold)
+    return Detector(nodes, forest, normal, contamination)
 
 
 def isolation_forest_fit_query(spark: SparkSession, folder: str) -> DataFrame:
