@@ -24,9 +24,10 @@ SQL_CASES = [
 ]
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("query,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
-def test_matches_sql(spark, query, sql):
-    folder = data_dir("sf0.01")
+def test_matches_sql(spark, query, sql, scale):
+    folder = data_dir(scale)
     assert_same(query(spark, folder), duck(folder), sql)
 
 
@@ -145,3 +146,24 @@ def test_content_join_by_complement_gives_same_rows(spark):
     by_others = sorted((r.path, r.filename) for r in with_content(files, rec, 5).collect())
     by_shuffle = sorted((r.path, r.filename) for r in with_content(files, rec, 1).collect())
     assert direct == by_others == by_shuffle and len(direct) == files.count()
+
+
+def test_catalogue_labels_numbered_recordings(spark):
+    sig = np.sin(np.arange(2560) / 3.0)
+    files = [("/r/105.mat", mat_bytes([("X105_DE_time", sig)])),
+             ("/r/97.mat", mat_bytes([("X097_DE_time", sig)])),
+             ("/r/IR007_0.mat", mat_bytes([("X_DE_time", sig)]))]
+    rec = _table(spark, files)
+    # A made-up register: 105 is a fault, 97 normal, 130 has no file.
+    cat = spark.createDataFrame(
+        [(105, "105.mat", "fault", "Inner Race", 0.18, 0), (97, "97.mat", "normal", None, None, 0),
+         (130, "130.mat", "fault", "outer race", 0.18, 1), (999, "105.mat", "normal", None, None, 2)],
+        "recording_id long, filename string, machine_condition string, fault_location string, "
+        "fault_diameter_mm double, motor_load_hp int")
+    enrich = {r.filename: r for r in R.catalogue_enrich(cat, rec).collect()}
+    assert set(enrich) == {"105.mat", "97.mat"}
+    assert enrich["105.mat"].recording_id == 105 and enrich["105.mat"].catalogue_condition == "fault"
+    assert enrich["105.mat"].label_etl == "normal"
+    assert [r.filename for r in R.catalogue_missing(cat, rec).collect()] == ["130.mat"]
+    summary = {r.label: r.n_windows for r in R.catalogue_condition_summary(cat, rec).collect()}
+    assert summary == {"fault": 4, "normal": 2}
