@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 # Fault tokens of the load job's rule.
 ETL_FAULT_TOKENS = ("IR", "OR", "BALL", "INNER", "OUTER")
-# Fault tokens of the notebook's rule (a bare B is a ball fault there).
+# Fault tokens of the notebook rule, used for the exploratory dataset (a
+# bare B counts as a ball fault).
 NOTEBOOK_FAULT_TOKENS = ("IR", "OR", "B", "BALL")
 
 
@@ -45,5 +46,5 @@ def label_etl(name: Column) -> Column:
 
 
 def label_notebook(name: Column) -> Column:
-    """Condition label of a base name by the notebook's rule."""
+    """Condition label of a base name by the notebook rule."""
     return _label(name, NOTEBOOK_FAULT_TOKENS)

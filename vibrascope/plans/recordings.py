@@ -80,7 +80,7 @@ def label_etl_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_notebook_names(recordings: DataFrame) -> DataFrame:
-    """Every distinct base name with its label by the notebook's rule."""
+    """Every distinct base name with its label by the notebook rule."""
     return _all_names(recordings).select(
         "filename", label_notebook(F.col("filename")).alias("label"))
 
@@ -242,11 +242,11 @@ def magnitude_spectrum_query(spark: SparkSession, folder: str) -> DataFrame:
     return magnitude_spectrum(_recordings(spark, folder))
 
 
-# --------------------------------------------------------- notebook dataset
+# ------------------------------------------------------ exploratory dataset
 
 def build_dataset(recordings: DataFrame, window_size: int = WINDOW_SIZE,
                   stride: int = STRIDE, sampling_rate: float = SAMPLING_RATE_HZ) -> DataFrame:
-    """Feature rows of every loadable file, labelled by the notebook's rule;
+    """Feature rows of every loadable file, labelled by the notebook rule;
     files that fail give no rows (``dataset_totals`` reports them)."""
     feats = features_of_signals(loaded_signals(recordings, window_size, stride),
                                 window_size, stride, sampling_rate)
