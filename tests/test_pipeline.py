@@ -117,3 +117,25 @@ def test_typed_tables_defaults(spark, tables):
     assert desc[("source_files", "load_error")].nullable
     assert not desc[("signal_windows", "label")].nullable
     assert desc[("source_files", "load_status")].default_value == "pending"
+
+
+def test_load_folder_of_files(spark, tables):
+    folder = tempfile.mkdtemp(prefix="vibrascope-raw-")
+    files = {
+        "c1/IR007_1.mat": mat_bytes([("X_DE_time", _signal(2560))], compress=True),
+        "c1/empty.mat": b"",
+        "c1/_incoming/OR014_1.mat": mat_bytes([("X_DE_time", _signal(2560))]),
+        "c2/.hidden.mat": mat_bytes([("X_DE_time", _signal(2560))]),
+        "c2/ref+run 1.mat": mat_bytes([("X_DE_time", _signal(2048))], big_endian=True),
+        "c2/notes.txt": b"made up for the test",
+        "c2/upper.MAT": mat_bytes([("X_DE_time", _signal(2560))]),
+    }
+    for rel, raw in files.items():
+        os.makedirs(os.path.dirname(os.path.join(folder, rel)), exist_ok=True)
+        with open(os.path.join(folder, rel), "wb") as fh:
+            fh.write(raw)
+    from vibrascope.plans.pipeline import load_folder
+    out = {r.filename: r for r in load_folder(spark, folder, tables, run_ts=T1).processed.collect()}
+    assert set(out) == {"IR007_1.mat", "empty.mat", "ref+run 1.mat"}
+    assert out["IR007_1.mat"].n_windows == 2 and out["ref+run 1.mat"].n_windows == 1
+    assert out["empty.mat"].load_status == "failed" and out["empty.mat"].load_error

@@ -39,7 +39,8 @@ from vibrascope.plans.tables import Tables
 from vibrascope.plans.windows import run_totals
 from vibrascope.schemas import FEATURES, LEDGER
 from vibrascope.session import shared_dir
-from vibrascope.sources.recordings import recording_files, select_channels, with_content
+from vibrascope.sources.recordings import (read_recording_folder, recording_files,
+                                           select_channels, with_content)
 from vibrascope.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -167,6 +168,15 @@ def run_load(recordings: DataFrame, tables: Tables, window_size: int = WINDOW_SI
     return LoadResult(processed, audit, totals, new_windows)
 
 
+def load_folder(spark: SparkSession, folder: str, tables: Tables,
+                window_size: int = WINDOW_SIZE, stride: int = STRIDE,
+                sampling_rate: int = SAMPLING_RATE_HZ, run_ts: dt.datetime | None = None,
+                full_reload: bool = False) -> LoadResult:
+    """The load job's entry point: load the recordings under ``folder``."""
+    return run_load(read_recording_folder(spark, folder), tables, window_size, stride,
+                    sampling_rate, run_ts, full_reload)
+
+
 def example_tables(spark: SparkSession, folder: str) -> Tables:
     """Fresh tables in the shared folder, filled from the stored tables of
     ``folder``, for a run that must not change the originals."""
@@ -204,7 +214,9 @@ def assign_keys_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed_tables_query(spark: SparkSession, folder: str) -> DataFrame:
-    tables = example_tables(spark, folder)
+    """Columns of the two tables, created empty in a fresh shared folder."""
+    tables = Tables(spark, f"vibrascope_{uuid.uuid4().hex[:10]}",
+                    shared_dir(spark, "vibrascope-tables"))
     tables.create()
     return tables.describe()
 

@@ -12,6 +12,8 @@ cannot be decoded becomes a row with an error; it never stops the others.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -46,16 +48,32 @@ CHANNEL_SCHEMA = T.StructType([
 MAX_VALUES_PER_BATCH = 4_000_000
 
 
+def _plain_path(uri: str) -> str:
+    """A listed file URI in the form the binary-file source gives ``path``."""
+    text = unquote(uri)
+    return "file:/" + text[len("file:///"):] if text.startswith("file:///") else text
+
+
 def read_recording_folder(spark: SparkSession, folder: str,
                           with_content: bool = True) -> DataFrame:
     """All files under ``folder`` at any depth, as a binary-file listing.
 
-    Without content only the listing is read; Spark then opens no file.
+    Without content only the listing is read; Spark then opens no file. The
+    binary-file source yields no row for a zero-byte file, so those are added
+    back from the file index (as empty content), because an empty recording
+    must still get a 'failed' outcome. Names starting '.' or '_' are hidden
+    by the file index and never recordings.
     """
     df = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
           .load(folder).withColumnRenamed("modificationTime", "modification_time"))
     cols = LISTING_COLUMNS + (["content"] if with_content else [])
-    return df.select(*cols)
+    listed = spark.createDataFrame([(_plain_path(u),) for u in df.inputFiles()], "path string")
+    empty = (listed.join(df.select("path"), "path", "left_anti")
+             .select("path", F.lit(None).cast("timestamp_ntz").alias("modification_time"),
+                     F.lit(0).cast("long").alias("length"),
+                     F.lit(b"").cast("binary").alias("content")))
+    rows = df.select("path", F.col("modification_time").cast("timestamp_ntz"), "length", "content")
+    return rows.unionByName(empty).select(*cols)
 
 
 def is_recording_path(path):
