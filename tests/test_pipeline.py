@@ -139,3 +139,33 @@ def test_load_folder_of_files(spark, tables):
     assert set(out) == {"IR007_1.mat", "empty.mat", "ref+run 1.mat"}
     assert out["IR007_1.mat"].n_windows == 2 and out["ref+run 1.mat"].n_windows == 1
     assert out["empty.mat"].load_status == "failed" and out["empty.mat"].load_error
+
+
+def test_table_types_match_stored_tables(spark, tables):
+    from tests.conftest import data_dir
+    tables.create()
+    desc = [(r.table_name, r.column_name, r.data_type) for r in tables.describe().collect()]
+    for name in ("source_files", "signal_windows"):
+        given = spark.read.parquet(f"{data_dir('sf0.01')}/{name}.parquet").schema
+        assert [(c, t) for n, c, t in desc if n == name] == [
+            (f.name, f.dataType.simpleString()) for f in given]
+
+
+def test_stream_ingest_resumes(spark, tables):
+    from vibrascope.streaming.ingest import ingest_stream, recording_table_stream
+    src = tempfile.mkdtemp(prefix="vibrascope-arrivals-")
+    ckpt = os.path.join(tempfile.mkdtemp(prefix="vibrascope-ckpt-"), "ingest")
+    batches = [[("/d/s/IR007_1.mat", mat_bytes([("X_DE_time", _signal(2560))])),
+                ("/d/s/bad.mat", b"made up for the test")],
+               [("/d/s/Normal_1.mat", mat_bytes([("X_DE_time", _signal(3072))]))]]
+    _recordings(spark, batches[0]).coalesce(1).write.parquet(os.path.join(src, "b0"))
+    ingest_stream(recording_table_stream(spark, src + "/*", "*.parquet"), tables, ckpt)
+    assert {r.filename for r in tables.ledger().collect()} == {"IR007_1.mat", "bad.mat"}
+    _recordings(spark, batches[1]).coalesce(1).write.parquet(os.path.join(src, "b1"))
+    ingest_stream(recording_table_stream(spark, src + "/*", "*.parquet"), tables, ckpt)
+    ledger = tables.ledger().collect()
+    assert sorted(r.filename for r in ledger) == ["IR007_1.mat", "Normal_1.mat", "bad.mat"]
+    status = {r.filename: (r.load_status, r.n_windows) for r in ledger}
+    assert status == {"IR007_1.mat": ("loaded", 2), "Normal_1.mat": ("loaded", 3),
+                      "bad.mat": ("failed", 0)}
+    assert tables.windows().count() == 5
