@@ -214,10 +214,14 @@ def assign_keys_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed_tables_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Columns of the two tables, created empty in a fresh shared folder."""
-    tables = Tables(spark, f"vibrascope_{uuid.uuid4().hex[:10]}",
-                    shared_dir(spark, "vibrascope-tables"))
+    """Columns of the two tables. They are created in a fresh shared folder
+    and filled from the stored tables of ``folder``; creating them again
+    then leaves the existing tables and their rows untouched."""
+    tables = example_tables(spark, folder)
+    before = (tables.ledger().count(), tables.windows().count())
     tables.create()
+    if (tables.ledger().count(), tables.windows().count()) != before:
+        raise RuntimeError("creating existing tables changed their rows")
     return tables.describe()
 
 
