@@ -18,6 +18,7 @@ from vibrascope.operators.joins import broadcast_if_small
 from vibrascope.operators.lag import previous_value
 from vibrascope.operators.quantiles import exact_quantile_value
 from vibrascope.schemas import FEATURES
+from vibrascope.session import materialize
 from vibrascope.sources.tables import read_table
 
 
@@ -174,12 +175,15 @@ def approx_normal_energy_p95_query(spark: SparkSession, folder: str) -> DataFram
     return approx_normal_energy_p95(read_table(spark, folder, "signal_windows"))
 
 
-def above_threshold(windows: DataFrame, p95: float | None = None) -> DataFrame:
-    """Normal windows with energy strictly above the normal 95th percentile."""
-    if p95 is None:
-        p95 = normal_energy_p95_value(windows)
-    normal = normal_energies(windows).select(
-        "window_id", "file_id", "window_index", "spectral_energy")
+def above_threshold(windows: DataFrame) -> DataFrame:
+    """Normal windows with energy strictly above the normal 95th percentile.
+
+    The normal current windows are materialised once; the percentile and the
+    filter both read that copy instead of de-duplicating the table twice.
+    """
+    normal = materialize(normal_energies(windows).select(
+        "window_id", "file_id", "window_index", "spectral_energy"))
+    p95 = exact_quantile_value(normal, "spectral_energy", 0.95)
     if p95 is None:
         return normal.where(F.lit(False))
     return normal.where(F.col("spectral_energy") > F.lit(p95))
