@@ -169,3 +169,15 @@ def test_stream_ingest_resumes(spark, tables):
     assert status == {"IR007_1.mat": ("loaded", 2), "Normal_1.mat": ("loaded", 3),
                       "bad.mat": ("failed", 0)}
     assert tables.windows().count() == 5
+
+
+def test_stream_ingest_several_batches_in_one_run(spark, tables):
+    from vibrascope.streaming.ingest import ingest_stream, recording_table_stream
+    src = tempfile.mkdtemp(prefix="vibrascope-arrivals-")
+    ckpt = os.path.join(tempfile.mkdtemp(prefix="vibrascope-ckpt-"), "ingest")
+    for i, name in enumerate(["IR007_1.mat", "OR007_1.mat", "Normal_2.mat"]):
+        rows = [(f"/d/m/{name}", mat_bytes([("X_DE_time", _signal(2048 + 512 * i, i))]))]
+        _recordings(spark, rows).coalesce(1).write.parquet(os.path.join(src, f"b{i}"))
+    ingest_stream(recording_table_stream(spark, src + "/*", "*.parquet"), tables, ckpt)
+    got = {r.filename: r.n_windows for r in tables.ledger().collect()}
+    assert got == {"IR007_1.mat": 1, "OR007_1.mat": 2, "Normal_2.mat": 3}

@@ -165,6 +165,7 @@ def run_load(recordings: DataFrame, tables: Tables, window_size: int = WINDOW_SI
     processed = tables.stage(ledger1.join(first_rows, ["filename", "file_id"])
                              .join(outcomes.select("filename"), "filename", "left_semi")
                              .select(*[f.name for f in LEDGER.fields]), "processed")
+    tables.remove_staging(keep=("processed", "windows-new"))
     return LoadResult(processed, audit, totals, new_windows)
 
 

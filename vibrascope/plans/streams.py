@@ -10,7 +10,7 @@ from vibrascope.operators.isolation_forest import score_rows
 from vibrascope.plans.anomaly import fit_detector
 from vibrascope.plans.pipeline import example_tables
 from vibrascope.schemas import FEATURES, LEDGER
-from vibrascope.session import shared_dir
+from vibrascope.session import materialize, shared_dir
 from vibrascope.sources.recordings import recording_files
 from vibrascope.sources.tables import read_table
 from vibrascope.streaming.ingest import ingest_stream, recording_table_stream
@@ -49,8 +49,8 @@ def stream_anomaly_flags_query(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_ingest_query(spark: SparkSession, folder: str) -> DataFrame:
     """Ledger rows of the names ingested from the recordings stream."""
     tables = example_tables(spark, folder)
-    loaded = tables.stage(tables.ledger().where(F.col("load_status") == "loaded")
-                          .select("filename").distinct(), "loaded-before-stream")
+    loaded = materialize(tables.ledger().where(F.col("load_status") == "loaded")
+                         .select("filename").distinct())
     ingest_stream(recording_table_stream(spark, folder, "recordings.parquet"), tables,
                   shared_dir(spark, "ingest-checkpoint"))
     names = recording_files(read_table(spark, folder, "recordings")).select("filename").join(

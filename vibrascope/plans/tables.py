@@ -52,7 +52,7 @@ class Tables:
 
     def __init__(self, spark: SparkSession, database: str, root: str):
         self.spark, self.database, self.root = spark, database, root.rstrip("/")
-        self._staged: list[str] = []
+        self._staged: list[tuple[str, str]] = []
         self.ledger_name = f"`{database}`.`{LEDGER_TABLE}`"
         self.windows_name = f"`{database}`.`{WINDOWS_TABLE}`"
 
@@ -97,7 +97,7 @@ class Tables:
         """Write ``df`` to a new staging folder and read it back: this cuts
         the lineage and survives lost executors."""
         path = self.staging(name)
-        self._staged.append(path)
+        self._staged.append((name, path))
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -161,13 +161,18 @@ class Tables:
         self.write_ledger(ledger)
         self.append_windows(windows)
 
-    def remove_staging(self) -> None:
-        """Delete the staging folders this object wrote in this run."""
+    def remove_staging(self, keep: tuple[str, ...] = ()) -> None:
+        """Delete the staging folders this object wrote, except those staged
+        under a name in ``keep`` (they back results still in use)."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for staged in self._staged:
+        kept = []
+        for name, staged in self._staged:
+            if name in keep:
+                kept.append((name, staged))
+                continue
             path = jvm.org.apache.hadoop.fs.Path(staged)
             fs = path.getFileSystem(conf)
             if fs.exists(path):
                 fs.delete(path, True)
-        self._staged = []
+        self._staged = kept

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from vibrascope.plans.pipeline import run_load
 from vibrascope.plans.recordings import SAMPLING_RATE_HZ, STRIDE, WINDOW_SIZE
 from vibrascope.plans.tables import Tables
+from vibrascope.session import materialize
 
 RECORDINGS_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -49,9 +50,8 @@ def ingest_stream(recordings: DataFrame, tables: Tables, checkpoint: str,
                   sampling_rate: int = SAMPLING_RATE_HZ) -> None:
     """Run the load job on every batch of arriving files until drained."""
     tables.create()
-    at_start = tables.stage(
-        tables.ledger().where(F.col("load_status") == "loaded").select("filename").distinct(),
-        "loaded-at-start")
+    at_start = materialize(
+        tables.ledger().where(F.col("load_status") == "loaded").select("filename").distinct())
 
     def load_batch(batch: DataFrame, epoch: int) -> None:
         rows = batch.join(at_start.withColumn("_skip", F.lit(True)),
