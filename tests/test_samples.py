@@ -45,3 +45,21 @@ def test_dedup_rules_and_small_windows(spark):
     assert wins[3] == [3.0, 4.0]
     # With stride 3: positions (0,1) and (3,4) complete, (6,7) misses 6.
     assert sorted(r.window_index for r in complete_windows(df, 2, 3).collect()) == [0, 1]
+
+
+def test_arrival_order_ignores_session_time_zone(spark):
+    from vibrascope.operators.samples import ntz_micros
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 does not exist on that day in New York; both must stay apart.
+        df = spark.sql("SELECT timestamp_ntz'2026-03-08 02:30:00.000123' AS t "
+                       "UNION ALL SELECT timestamp_ntz'2026-03-08 03:30:00'")
+        got = sorted(r[0] for r in df.select(ntz_micros(df.t)).collect())
+        assert got[1] - got[0] == 3_600_000_000 - 123
+        rows = spark.createDataFrame(
+            [("a", 0, 1.0, dt.datetime(2026, 3, 8, 3, 30)), ("a", 0, 2.0, dt.datetime(2026, 3, 8, 2, 30))],
+            "filename string, sample_idx bigint, amplitude double, received_at timestamp_ntz")
+        assert dedup_samples(rows).first().amplitude == 2.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

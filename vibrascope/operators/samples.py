@@ -22,13 +22,25 @@ from pyspark.sql import functions as F
 from vibrascope.operators.segments import check_window
 
 
+def ntz_micros(col: Column) -> Column:
+    """Microseconds since 1970-01-01 of a timestamp without time zone,
+    computed from its fields, so no session time zone (and no daylight
+    saving gap) is involved."""
+    seconds = F.extract(F.lit("SECOND"), col)
+    return (F.unix_date(col.cast("date")).cast("long") * F.lit(86_400_000_000)
+            + F.hour(col).cast("long") * F.lit(3_600_000_000)
+            + F.minute(col).cast("long") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("long"))
+
+
 def _winner() -> Column:
-    # Earliest arrival first, then a present amplitude, then the largest
-    # (Spark orders NaN above every number).
-    arrival = F.unix_micros(F.col("received_at").cast("timestamp"))
-    return F.max(F.struct(
-        (-arrival).alias("k"), F.col("amplitude").isNotNull().alias("present"),
-        F.col("amplitude").alias("amplitude"), F.col("received_at").alias("received_at")))
+    # The smallest of: earliest arrival, then a present amplitude, then NaN,
+    # then the largest number.
+    amp = F.col("amplitude")
+    return F.min(F.struct(
+        F.col("received_at").alias("t"), amp.isNull().alias("absent"),
+        (~F.isnan(amp)).alias("number"), (-amp).alias("neg"),
+        amp.alias("amplitude"), F.col("received_at").alias("received_at")))
 
 
 def dedup_samples(samples: DataFrame) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from vibrascope.functions.features import compute_features
 from vibrascope.functions.labels import label_etl
+from vibrascope.operators.samples import ntz_micros
 from vibrascope.operators.segments import check_window
 from vibrascope.plans.recordings import SAMPLING_RATE_HZ, STRIDE, WINDOW_SIZE
 from vibrascope.schemas import FEATURES
@@ -109,7 +110,7 @@ def stream_window_features(samples: DataFrame, window_size: int = WINDOW_SIZE,
     last = F.floor(idx / F.lit(s))
     fanned = (samples.where(idx >= 0)
               .select("filename", "sample_idx", "amplitude",
-                      F.unix_micros(F.col("received_at").cast("timestamp")).alias("ts"),
+                      ntz_micros(F.col("received_at")).alias("ts"),
                       F.col("amplitude").isNull().alias("is_null"),
                       F.explode(F.when(first <= last, F.sequence(first, last))).alias("window_index")))
     windows = fanned.groupBy("filename", "window_index").applyInPandasWithState(
