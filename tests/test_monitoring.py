@@ -19,3 +19,25 @@ def test_energy_trend_matches_sql(spark, scale):
     folder = data_dir(scale)
     assert_same(M.file_energy_trend_query(spark, folder), duck(folder), M.FILE_ENERGY_TREND_SQL,
                 ordered=True, rel=1e-6)
+
+
+def test_feature_drift_matches_pandas(spark):
+    import numpy as np
+    from vibrascope.plans import recordings as R
+    from vibrascope.schemas import FEATURES
+    folder = data_dir("sf0.01")
+    got = M.feature_drift_by_folder_query(spark, folder).toPandas()
+    wins = R.window_features_query(spark, folder).toPandas()
+    scan = R.recording_scan_query(spark, folder).toPandas()
+    scan["folder"] = scan["path"].str.rsplit("/", n=2).str[1]
+    scan["campaign"] = scan["path"].str.extract(r"/(campaign_[^/]*)/")[0]
+    joined = wins.merge(scan[["filename", "folder", "campaign"]], on="filename")
+    assert got["n_windows"].sum() == len(wins)
+    for (campaign, fold, label), part in joined.groupby(["campaign", "folder", "label"]):
+        row = got[(got.campaign == campaign) & (got.folder == fold) & (got.label == label)].iloc[0]
+        assert row.n_windows == len(part)
+        for f in FEATURES:
+            vals = part[f].dropna().to_numpy()
+            if len(vals):
+                assert np.isclose(row[f"mean_{f}"], vals.mean(), rtol=1e-9)
+                assert np.isclose(row[f"std_{f}"], vals.std(), rtol=1e-6, atol=1e-9)

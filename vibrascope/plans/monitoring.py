@@ -1,4 +1,5 @@
-"""Monitoring queries: gateway delivery quality and energy trends per file."""
+"""Monitoring queries: gateway delivery quality, energy trends per file and
+feature shifts between rigs and campaigns."""
 
 from __future__ import annotations
 
@@ -6,7 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vibrascope.operators.current import current_windows
+from vibrascope.operators.joins import broadcast_if_small
 from vibrascope.operators.samples import dedup_samples
+from vibrascope.plans.recordings import window_features
+from vibrascope.schemas import FEATURES
+from vibrascope.sources.recordings import recording_files
 from vibrascope.sources.tables import read_table
 
 
@@ -82,3 +87,27 @@ SELECT file_id, count(*) AS n_windows, avg(spectral_energy) AS mean_energy,
        arg_max_null(spectral_energy, window_index) AS last_energy
 FROM cw GROUP BY file_id ORDER BY file_id
 """
+
+
+def feature_drift_by_folder(recordings: DataFrame) -> DataFrame:
+    """Per campaign, recording folder and load label: window count and the
+    mean and population standard deviation of each feature, to see whether
+    a rig, sensor set-up or campaign shifts the features.
+
+    The campaign is the path component starting 'campaign_' (NULL if none);
+    the folder is the directory holding the file.
+    """
+    files = recording_files(recordings).select(
+        "filename",
+        F.nullif(F.regexp_extract("path", r"/(campaign_[^/]*)/", 1), F.lit("")).alias("campaign"),
+        F.regexp_extract("path", r"([^/]*)/[^/]*$", 1).alias("folder"))
+    wins = window_features(recordings).join(broadcast_if_small(files), "filename")
+    stats = [F.count(F.lit(1)).alias("n_windows")]
+    for f in FEATURES:
+        stats += [F.avg(f).alias(f"mean_{f}"), F.stddev_pop(f).alias(f"std_{f}")]
+    return wins.groupBy("campaign", "folder", "label").agg(*stats).orderBy(
+        "campaign", "folder", "label")
+
+
+def feature_drift_by_folder_query(spark: SparkSession, folder: str) -> DataFrame:
+    return feature_drift_by_folder(read_table(spark, folder, "recordings"))
