@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vibrascope.operators.current import current_windows
 from vibrascope.operators.joins import broadcast_if_small
 from vibrascope.schemas import CONDITIONS, LOAD_STATUSES
+from vibrascope.session import materialize
 from vibrascope.sources.tables import read_table
 
 RULES = ["ledger_id_repeated", "ledger_name_repeated", "ledger_null", "ledger_value",
@@ -37,7 +37,14 @@ def _beyond_first(df: DataFrame, keys: list[str], rule: str) -> DataFrame:
 
 
 def integrity_audit(windows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row per rule with its number of violating rows."""
+    """One row per rule with its number of violating rows.
+
+    The feature table is read twice: once for the row-level rules and its
+    row count, once for its distinct (window_id, file_id, window_index)
+    triples, which are materialised; every key rule is an aggregation over
+    that smaller copy. The number of current windows of a file is its number
+    of distinct (file_id, window_index) keys.
+    """
     # Row-level rules of each table in one pass per table. A NULL value
     # breaks the not-null rule only, as a SQL CHECK constraint would.
     ledger_rows = ledger.agg(
@@ -46,24 +53,32 @@ def integrity_audit(windows: DataFrame, ledger: DataFrame) -> DataFrame:
                    | ~F.col("load_status").isin(*LOAD_STATUSES)).alias("ledger_value"))
     window_rows = windows.agg(
         F.count_if(_any_null(WINDOW_REQUIRED)).alias("window_null"),
-        F.count_if(~F.col("label").isin(*CONDITIONS)).alias("window_label"))
+        F.count_if(~F.col("label").isin(*CONDITIONS)).alias("window_label"),
+        F.count(F.lit(1)).alias("n_rows"))
+    ids = materialize(windows.select("window_id", "file_id", "window_index").distinct())
+    n_ids = ids.groupBy("window_id").count().agg(F.count(F.lit(1)).alias("n_ids"))
+    # Both one-row results are combined by a union and a sum, not a join.
+    zero = F.lit(0).cast("long")
+    window_counts = (window_rows.select("window_null", "window_label", "n_rows",
+                                        zero.alias("n_ids"))
+                     .unionByName(n_ids.select(zero.alias("window_null"), zero.alias("window_label"),
+                                               zero.alias("n_rows"), "n_ids"))
+                     .agg(*[F.sum(c).alias(c) for c in
+                            ("window_null", "window_label", "n_rows", "n_ids")]))
     row_rules = (ledger_rows.selectExpr("stack(2, 'ledger_null', ledger_null, "
                                         "'ledger_value', ledger_value) AS (rule, n)")
-                 .unionByName(window_rows.selectExpr(
-                     "stack(2, 'window_null', window_null, "
-                     "'window_label', window_label) AS (rule, n)")))
+                 .unionByName(window_counts.selectExpr(
+                     "stack(3, 'window_null', window_null, 'window_label', window_label, "
+                     "'window_id_repeated', n_rows - n_ids) AS (rule, n)")))
 
-    distinct_ids = windows.select("window_id", "file_id", "window_index").distinct()
-    key_repeated = (distinct_ids.groupBy("file_id", "window_index").count()
-                    .agg(F.sum(F.col("count") - 1).alias("n"))
+    keys = ids.groupBy("file_id", "window_index").agg(F.count(F.lit(1)).alias("ids"))
+    key_repeated = (keys.agg(F.sum(F.col("ids") - 1).alias("n"))
                     .select(F.lit("window_key_repeated").alias("rule"), "n"))
     ledger_ids = broadcast_if_small(ledger.select("file_id").distinct())
-    orphan = (distinct_ids.join(ledger_ids, "file_id", "left_anti")
+    orphan = (ids.join(ledger_ids, "file_id", "left_anti")
               .agg(F.countDistinct("window_id").alias("n"))
               .select(F.lit("window_orphan").alias("rule"), "n"))
-
-    stored = (current_windows(windows, []).groupBy("file_id")
-              .agg(F.count(F.lit(1)).alias("stored")))
+    stored = keys.groupBy("file_id").agg(F.count(F.lit(1)).alias("stored"))
     mismatch = (ledger.join(stored, "file_id", "left")
                 .agg(F.count_if(~F.col("n_windows").eqNullSafe(
                     F.coalesce("stored", F.lit(0)))).alias("n"))
@@ -72,7 +87,6 @@ def integrity_audit(windows: DataFrame, ledger: DataFrame) -> DataFrame:
     parts = [
         _beyond_first(ledger, ["file_id"], "ledger_id_repeated"),
         _beyond_first(ledger, ["filename"], "ledger_name_repeated"),
-        _beyond_first(windows, ["window_id"], "window_id_repeated"),
         key_repeated, orphan, mismatch, row_rules,
     ]
     found = parts[0]
