@@ -34,7 +34,7 @@ from vibrascope.operators.keys import assign_keys
 from vibrascope.operators.segments import check_window
 from vibrascope.plans.audit import integrity_audit
 from vibrascope.plans.recordings import (SAMPLING_RATE_HZ, STRIDE, WINDOW_SIZE,
-                                         features_of_signals, outcomes_of)
+                                         features_of_signals, load_outcome, outcomes_of)
 from vibrascope.plans.tables import Tables
 from vibrascope.plans.windows import run_totals
 from vibrascope.schemas import FEATURES, LEDGER
@@ -228,7 +228,6 @@ def typed_tables_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def ledger_upsert_query(spark: SparkSession, folder: str) -> DataFrame:
     """The whole ledger after upserting every recording's outcome."""
-    from vibrascope.plans.recordings import load_outcome
     tables = example_tables(spark, folder)
     recordings = read_table(spark, folder, "recordings")
     ledger = tables.stage(tables.ledger(), "ledger-before")
