@@ -8,7 +8,7 @@ Steps of one run with run time T:
    is read.
 3. Give every processed name its file id (smallest existing, or new).
 4. Decode the files and pick their channels in the reading tasks; the
-   decoded signals are staged, because outcomes and windows both use them.
+   decoded signals are persisted, because outcomes and windows both use them.
 5. Reserve new ids as 'pending' ledger rows.
 6. Replace the windows of every file that loads (windows before ledger).
 7. Write the final ledger rows; report run totals.
@@ -25,6 +25,7 @@ import logging
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -138,7 +139,11 @@ def run_load(recordings: DataFrame, tables: Tables, window_size: int = WINDOW_SI
     todo = files if full_reload else files.join(
         pending_names(files, ledger0).select("filename"), "filename", "left_semi")
     keys = assign_keys(todo, ledger0, windows0)
-    channels = tables.stage(select_channels(with_content(todo, recordings)), "channels")
+    # Decoded signals feed both the outcomes and the windows. They are kept
+    # on the executors (memory, then local disk) rather than written to the
+    # shared folder: a lost executor only re-decodes its own files.
+    channels = select_channels(with_content(todo, recordings)).persist(
+        StorageLevel.MEMORY_AND_DISK)
     outcomes = tables.stage(
         outcomes_of(channels, window_size, stride).drop("samples")
         .join(broadcast_if_small(keys), "filename"), "outcomes")
@@ -165,6 +170,7 @@ def run_load(recordings: DataFrame, tables: Tables, window_size: int = WINDOW_SI
     processed = tables.stage(ledger1.join(first_rows, ["filename", "file_id"])
                              .join(outcomes.select("filename"), "filename", "left_semi")
                              .select(*[f.name for f in LEDGER.fields]), "processed")
+    channels.unpersist()
     tables.remove_staging(keep=("processed", "windows-new"))
     return LoadResult(processed, audit, totals, new_windows)
 
@@ -245,7 +251,7 @@ def windows_replace_query(spark: SparkSession, folder: str) -> DataFrame:
     recordings = read_table(spark, folder, "recordings")
     files = recording_files(recordings)
     keys = tables.stage(assign_keys(files, tables.ledger(), tables.windows()), "keys")
-    channels = tables.stage(select_channels(with_content(files, recordings)), "channels")
+    channels = select_channels(with_content(files, recordings))
     new = tables.stage(new_windows_of(channels, keys, EXAMPLE_RUN_TIME, WINDOW_SIZE, STRIDE,
                                       SAMPLING_RATE_HZ), "windows-new")
     tables.replace_windows(new.drop("filename"), new.select("file_id"))
