@@ -112,6 +112,12 @@ def test_typed_tables_defaults(spark, tables):
     row = tables.ledger().first()
     assert (row.sampling_rate_hz, row.n_windows, row.n_skipped, row.load_status) == (12000, 0, 0, "pending")
     assert row.created_at is not None
+    # The writers fill omitted columns with the same defaults.
+    tables.write_ledger(spark.createDataFrame(
+        [(2, "y.mat", "fault")], "file_id long, filename string, machine_condition string"))
+    row = tables.ledger().first()
+    assert (row.file_id, row.sampling_rate_hz, row.load_status) == (2, 12000, "pending")
+    assert row.created_at is not None and row.loaded_at is None
     desc = {(r.table_name, r.column_name): r for r in tables.describe().collect()}
     assert len(desc) == 23
     assert desc[("source_files", "load_error")].nullable

@@ -113,9 +113,25 @@ class Tables:
         if df.where(cond).limit(1).count():
             raise ValueError(f"rows with NULL required columns for {table}")
 
+    @staticmethod
+    def with_defaults(df: DataFrame, table: str) -> DataFrame:
+        """``df`` in the stored column order, omitted columns taking their
+        default (NULL where a column has none)."""
+        cols = []
+        for f in SCHEMAS[table].fields:
+            if f.name in df.columns:
+                value = F.col(f.name)
+            elif f.name in DEFAULTS[table]:
+                value = F.expr(DEFAULTS[table][f.name][0])
+            else:
+                value = F.lit(None)
+            cols.append(value.cast(f.dataType).alias(f.name))
+        return df.select(*cols)
+
     def write_ledger(self, ledger: DataFrame) -> None:
-        """Replace the ledger by ``ledger`` (staged first)."""
-        rows = ledger.select(*[F.col(f.name).cast(f.dataType) for f in LEDGER.fields])
+        """Replace the ledger by ``ledger`` (staged first); omitted columns
+        take their defaults."""
+        rows = self.with_defaults(ledger, LEDGER_TABLE)
         staged = self.stage(rows, "ledger")
         self._check_required(staged, LEDGER_TABLE)
         staged.write.insertInto(self.ledger_name, overwrite=True)
@@ -124,11 +140,11 @@ class Tables:
         rows = self._with_bucket(windows)
         rows.write.insertInto(self.windows_name, overwrite=False)
 
-    @staticmethod
-    def _with_bucket(windows: DataFrame) -> DataFrame:
-        return windows.select(*[F.col(f.name).cast(f.dataType) for f in WINDOWS.fields],
-                              F.floor(F.col("file_id") / F.lit(FILES_PER_BUCKET)).cast("int")
-                              .alias("file_bucket"))
+    @classmethod
+    def _with_bucket(cls, windows: DataFrame) -> DataFrame:
+        rows = cls.with_defaults(windows, WINDOWS_TABLE)
+        return rows.withColumn(
+            "file_bucket", F.floor(F.col("file_id") / F.lit(FILES_PER_BUCKET)).cast("int"))
 
     def replace_windows(self, new_windows: DataFrame, file_ids: DataFrame) -> None:
         """Remove every stored window of the ``file_ids`` rows and add
