@@ -111,3 +111,41 @@ def feature_drift_by_folder(recordings: DataFrame) -> DataFrame:
 
 def feature_drift_by_folder_query(spark: SparkSession, folder: str) -> DataFrame:
     return feature_drift_by_folder(read_table(spark, folder, "recordings"))
+
+
+# Robust z-score above which a window is listed (Iglewicz and Hoaglin).
+OUTLIER_Z = 3.5
+MAD_SCALE = 0.6745
+
+
+def window_feature_outliers(windows: DataFrame, cutoff: float = OUTLIER_Z,
+                            accuracy: int = 10_000) -> DataFrame:
+    """Current windows whose largest robust z-score over the eight features,
+    within their stored label, exceeds ``cutoff``.
+
+    z = 0.6745·(x - median) / MAD, with median and MAD per label from a
+    quantile sketch (for small groups the lower median exactly). Features
+    with MAD 0 are skipped. Two aggregations with map-side partial steps;
+    the per-label statistics (two values per feature and label) are joined
+    back behind a size check.
+    """
+    cw = current_windows(windows, ["label"] + FEATURES)
+    med = cw.groupBy("label").agg(*[
+        F.percentile_approx(f, F.lit(0.5), F.lit(accuracy)).alias(f"_med_{f}") for f in FEATURES])
+    dev = cw.join(broadcast_if_small(med), "label")
+    mad = dev.groupBy("label").agg(*[
+        F.percentile_approx(F.abs(F.col(f) - F.col(f"_med_{f}")), F.lit(0.5), F.lit(accuracy))
+        .alias(f"_mad_{f}") for f in FEATURES])
+    scored = dev.join(broadcast_if_small(mad), "label")
+    z = {f: F.when(F.col(f"_mad_{f}") > 0, F.abs(F.lit(MAD_SCALE) * (F.col(f) - F.col(f"_med_{f}"))
+                                                 / F.col(f"_mad_{f}")))
+         for f in FEATURES}
+    best = F.greatest(*[F.struct(z[f].alias("z"), F.lit(f).alias("feature")) for f in FEATURES])
+    return (scored.select("window_id", "file_id", "window_index", "label", best.alias("_b"))
+            .where(F.col("_b.z") > F.lit(cutoff))
+            .select("window_id", "file_id", "window_index", "label",
+                    F.col("_b.feature").alias("feature"), F.col("_b.z").alias("robust_z")))
+
+
+def window_feature_outliers_query(spark: SparkSession, folder: str) -> DataFrame:
+    return window_feature_outliers(read_table(spark, folder, "signal_windows"))
