@@ -1,4 +1,4 @@
-"""Exact and approximate quantiles that scale past one task's memory.
+"""Exact quantiles that scale past one task's memory.
 
 Spark's exact ``percentile`` keeps every value of a group in one buffer. The
 exact quantile here brackets the wanted rank with ``percentile_approx``,
@@ -20,12 +20,6 @@ from vibrascope.session import materialize
 SKETCH_ACCURACY = 100_000
 
 
-def approx_quantile(df: DataFrame, col: str, q: float,
-                    accuracy: int = 10_000) -> DataFrame:
-    """One row, ``col`` = an approximate ``q`` quantile of the non-NULL values."""
-    return df.agg(F.percentile_approx(F.col(col), F.lit(q), F.lit(accuracy)).alias(col))
-
-
 def kth_values(df: DataFrame, col: str, ranks: list[int], n: int) -> dict[int, float]:
     """Values at 1-based ``ranks`` of the ``n`` non-NULL ``col`` values, ascending."""
     vals = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())

@@ -27,18 +27,5 @@ WINDOWS = T.StructType(
     + [T.StructField("label", T.StringType(), False),
        T.StructField("created_at", T.TimestampNTZType(), False)])
 
-FEATURE_STRUCT = T.StructType(
-    [T.StructField(f, T.DoubleType(), True) for f in FEATURES])
-
-# Column defaults of the stored tables, as SQL literals.
-LEDGER_DEFAULTS = {
-    "sampling_rate_hz": "12000",
-    "n_windows": "0",
-    "n_skipped": "0",
-    "load_status": "'pending'",
-    "created_at": "current_timestamp()",
-}
-WINDOWS_DEFAULTS = {"created_at": "current_timestamp()"}
-
 LOAD_STATUSES = ("pending", "loaded", "failed")
 CONDITIONS = ("normal", "fault")
