@@ -96,9 +96,7 @@ def fit_forest(train: DataFrame, id_col: str, features: list[str], n_trees: int
         rows = keyed.where(smallest_per_group(keyed, "_key", "_id", {None: pool_size})).drop("_key")
     # The pool holds at most trees·ψ rows, so each tree ranks a bounded set.
     per_tree = rows.withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))))
-    key = F.conv(F.substring(F.md5(F.concat_ws(
-        ":", F.lit(str(seed)), F.lit("tree"), F.col("tree_id").cast("string"),
-        F.col("_id").cast("string"))), 1, 15), 16, 10).cast("long")
+    key = seeded_key(seed, "tree", "_id", F.col("tree_id"))
     drawn = (per_tree.withColumn("_k", key)
              .withColumn("_r", F.row_number().over(
                  Window.partitionBy("tree_id").orderBy("_k", "_id")))

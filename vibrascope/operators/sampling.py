@@ -19,9 +19,11 @@ BUCKET_BITS = 16
 KEY_BITS = 60
 
 
-def seeded_key(seed: int, salt: str, id_col: str) -> Column:
-    """A repeatable 60-bit pseudo-random key of each row."""
-    text = F.concat(F.lit(f"{seed}:{salt}:"), F.col(id_col).cast("string"))
+def seeded_key(seed: int, salt: str, id_col: str, *parts: Column) -> Column:
+    """A repeatable 60-bit pseudo-random key of each row, from the MD5 of
+    ``seed:salt[:part...]:id``."""
+    text = F.concat_ws(":", F.lit(str(seed)), F.lit(salt),
+                       *[p.cast("string") for p in parts], F.col(id_col).cast("string"))
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("long")
 
 
