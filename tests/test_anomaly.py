@@ -81,3 +81,15 @@ def test_experiment_report_ranges(spark):
     for r in report.values():
         for v in (r.precision, r.recall, r.f1_score):
             assert v is None or 0 <= v <= 1
+
+
+def test_planted_outliers_score_highest(cw, spark):
+    from vibrascope.schemas import FEATURES
+    # Three made-up fault windows far beyond every stored window in every feature.
+    highs = cw.agg(*[F.max(f).alias(f) for f in FEATURES]).first().asDict()
+    row = cw.first().asDict()
+    planted = [dict(row, window_id=10**12 + i, window_index=10**6 + i, label="fault",
+                    **{f: abs(highs[f]) * (10 + i) + 1 for f in FEATURES}) for i in range(3)]
+    scores = A.isolation_forest_predict(cw.unionByName(spark.createDataFrame(planted, cw.schema)))
+    top = [r.window_id for r in scores.orderBy(F.desc("score")).limit(3).collect()]
+    assert sorted(top) == [10**12, 10**12 + 1, 10**12 + 2]
