@@ -19,7 +19,7 @@ still in different components, so no link between components is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vibrascope.llm.components import connected_components
-from vibrascope.llm.tables import read_table, with_ids
+from vibrascope.llm.tables import read_table, with_ids, without_ids
 from vibrascope.llm.words import hash_words, mix, shingle_hashes, text_blocks
 from vibrascope.session import materialize
 
@@ -43,6 +43,10 @@ _SLICES = 64
 MOST_SMALL = 64
 # An inverted list is split into parts of about this many documents.
 LIST_ROWS = 100_000
+# Documents whose index entries are made at a time.
+SLICE_ROWS = 1000
+
+BatchMap = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def _slots(hashes: np.ndarray) -> np.ndarray:
@@ -83,8 +87,8 @@ def _head_size(n: int, percent: int, shared: int) -> int:
     return min(n, n - (n * percent + 99) // 100 + shared)
 
 
-def _shingle_heads(docs: DataFrame, size: int, percent: int, frequencies) -> DataFrame:
-    """Per document: set size, set fingerprint, and the head of its set."""
+def _shingle_heads(size: int, percent: int, frequencies) -> BatchMap:
+    """From (doc_id, text) to each document's set size, set fingerprint and head of its set."""
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = frequencies.value
@@ -103,8 +107,7 @@ def _shingle_heads(docs: DataFrame, size: int, percent: int, frequencies) -> Dat
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), pa.array(found, pa.binary())],
                 ["doc_id", "n_shingles", "fingerprint", "head"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        heads, "doc_id long, n_shingles long, fingerprint binary, head binary")
+    return heads
 
 
 def _small_limit(heads: DataFrame, percent: int, frequencies) -> int:
@@ -135,14 +138,15 @@ def _small_limit(heads: DataFrame, percent: int, frequencies) -> int:
     return limit
 
 
-def _index_entries(heads: DataFrame, percent: int, small: int, frequencies) -> DataFrame:
-    """One row per document and index key, with the key's place in the set's order."""
+def _index_entries(heads: BatchMap, percent: int, small: int, frequencies) -> BatchMap:
+    """One row per document and index key. ``spot`` holds the set size in its upper
+    32 bits and the key's place in the set's order in the lower ones."""
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = frequencies.value
-        for batch in batches:
+        for batch in (large.slice(low, SLICE_ROWS) for large in heads(batches) for low in range(0, len(large), SLICE_ROWS)):
             keys, lengths, places = [], [], []
-            for n, head in zip(batch.column(1).to_pylist(), batch.column(2)):
+            for n, head in zip(batch.column(1).to_pylist(), batch.column(3)):
                 own, found, at = np.frombuffer(head.as_buffer(), np.uint64), [], []
                 if n <= small and len(own) > 1:
                     i, j = np.triu_indices(len(own), 1)
@@ -164,18 +168,18 @@ def _index_entries(heads: DataFrame, percent: int, small: int, frequencies) -> D
             doc = batch.column(0).to_numpy()[row]
             part = (mix(doc.astype(np.uint64)) % parts.astype(np.uint64)).astype(np.int32)
             yield pa.record_batch(
-                [pa.array(key.view(np.int64)), pa.array(np.where(parts > 1, part + 1, 0).astype(np.int32)), pa.array(doc),
-                 pa.array(batch.column(1).to_numpy()[row].astype(np.int32)), pa.array(np.concatenate(places))],
-                ["key", "part", "doc_id", "n", "place"])
+                [pa.array(key.view(np.int64)), pa.array(doc),
+                 pa.array((batch.column(1).to_numpy()[row] << 32) + np.concatenate(places)),
+                 pa.array(np.where(parts > 1, part + 1, 0).astype(np.int32))],
+                ["key", "doc_id", "spot", "part"])
 
-    return heads.where("n_shingles > 0").select("doc_id", "n_shingles", "head").mapInArrow(
-        entries, "key long, part int, doc_id long, n int, place int")
+    return entries
 
 
 def _may_link(a: str, b: str, percent: int) -> F.Column:
     """Whether two sets can be linked if this key is the first they share."""
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    most = F.least(n - F.col(f"{a}.place"), m - F.col(f"{b}.place"))
+    n, m = (F.shiftright(f"{x}.spot", 32) for x in (a, b))
+    most = F.least(*(size - F.col(f"{x}.spot").bitwiseAND(2**32 - 1) for size, x in ((n, a), (m, b))))
     return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (most * (100 + percent) >= (n + m) * percent)
 
 
@@ -183,18 +187,18 @@ def _shared_lists(entries: DataFrame, percent: int) -> DataFrame:
     """The entries of lists with several members. ``leader`` is the first member of
     the entry's list, or null if the two cannot be linked through this key."""
     in_list = Window.partitionBy("key", "part").orderBy("doc_id")
-    own = F.struct("doc_id", "n", "place")
+    own = F.struct("doc_id", "spot")
     rows = entries.withColumn("own", own).withColumn(
         "leader", F.first("own").over(in_list.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
         "next", F.lead("doc_id").over(in_list))
     return rows.where("next is not null or leader.doc_id <> doc_id or part > 0").select(
-        "key", "part", "doc_id", "n", "place",
+        "key", "part", "doc_id", "spot",
         F.when(_may_link("own", "leader", percent), F.col("leader.doc_id")).alias("leader"))
 
 
 def _leader_pairs(shared: DataFrame, percent: int) -> DataFrame:
     """Each list member with the leader of its list, and the leaders of a split list with their first."""
-    heads = shared.where("part > 0 and leader = doc_id").withColumn("own", F.struct("doc_id", "n", "place"))
+    heads = shared.where("part > 0 and leader = doc_id").withColumn("own", F.struct("doc_id", "spot"))
     first = heads.groupBy("key").agg(F.min("own").alias("first"))
     split = heads.join(first, "key").where(_may_link("own", "first", percent)).select(
         "doc_id", F.col("first.doc_id").alias("other"))
@@ -205,7 +209,7 @@ def _open_pairs(shared: DataFrame, component: DataFrame, percent: int) -> DataFr
     """Members of one list that are in different components. Most lists lie in one
     component; else all members outside the list's largest component are compared
     with the others."""
-    rows = shared.select("key", "doc_id", "n", "place").join(
+    rows = shared.select("key", "doc_id", "spot").join(
         component.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     sizes = rows.groupBy("key", "component").count()
@@ -236,8 +240,7 @@ def _linked(docs: DataFrame, pairs: DataFrame, copies: DataFrame, size: int, per
         first.withColumnRenamed("doc_id", "other"), "other").select("a", F.col("first_copy").alias("b"))
     pairs = materialize(pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     ids = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
-    found = materialize(with_ids(docs.select("doc_id", "text"), ids, "doc_id").mapInArrow(
-        sets, "doc_id long, shingles array<long>"))
+    found = with_ids(docs.select("doc_id", "text"), ids, "doc_id").mapInArrow(sets, "doc_id long, shingles array<long>")
     common = F.size(F.array_intersect("x.shingles", "y.shingles"))
     return (pairs.join(found.alias("x"), F.col("a") == F.col("x.doc_id"))
             .join(found.alias("y"), F.col("b") == F.col("y.doc_id"))
@@ -258,13 +261,17 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = SHINGLE_WORD
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     frequencies = docs.sparkSession.sparkContext.broadcast(_shingle_frequencies(docs, shingle_words))
-    heads = materialize(_shingle_heads(docs, shingle_words, percent, frequencies))
-    small = _small_limit(heads, percent, frequencies)
-    first = heads.where("n_shingles > 0").groupBy("n_shingles", "fingerprint").agg(F.min("doc_id").alias("first_copy"))
-    copies = materialize(heads.drop("head").join(first, ["n_shingles", "fingerprint"], "left").select(
+    heads = _shingle_heads(shingle_words, percent, frequencies)
+    # Heads take a third of the text's size, so those of larger sets are computed again when they are indexed.
+    sizes = docs.mapInArrow(heads, "doc_id long, n_shingles long, fingerprint binary, head binary")
+    sizes = materialize(sizes.withColumn("head", F.when(F.col("n_shingles") <= MOST_SMALL, F.col("head"))))
+    small = _small_limit(sizes, percent, frequencies)
+    first = sizes.where("n_shingles > 0").groupBy("n_shingles", "fingerprint").agg(F.min("doc_id").alias("first_copy"))
+    copies = materialize(sizes.drop("head").join(first, ["n_shingles", "fingerprint"], "left").select(
         "doc_id", "n_shingles", F.coalesce("first_copy", "doc_id").alias("first_copy")))
 
-    shared = materialize(_shared_lists(_index_entries(heads, percent, small, frequencies), percent))
+    entries = docs.mapInArrow(_index_entries(heads, percent, small, frequencies), "key long, doc_id long, spot long, part int")
+    shared = materialize(_shared_lists(entries, percent))
     same = copies.where("doc_id <> first_copy").select("doc_id", "first_copy")
     links = materialize(same.union(_linked(docs, _leader_pairs(shared, percent), copies, shingle_words, percent)))
     component = connected_components(links)
@@ -274,6 +281,12 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = SHINGLE_WORD
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` with only the smallest doc_id of each group of near duplicates."""
+    others = near_duplicate_components(docs).where("doc_id <> component_id").select("doc_id").distinct()
+    return without_ids(docs, materialize(others), "doc_id")
+
+
 def near_duplicates_query(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of the ``documents`` table."""
     return near_duplicate_components(read_table(spark, folder, "documents"))
