@@ -165,10 +165,10 @@ def test_stream_ingest_resumes(spark, tables):
                 ("/d/s/bad.mat", b"made up for the test")],
                [("/d/s/Normal_1.mat", mat_bytes([("X_DE_time", _signal(3072))]))]]
     _recordings(spark, batches[0]).coalesce(1).write.parquet(os.path.join(src, "b0"))
-    ingest_stream(recording_table_stream(spark, src + "/*", "*.parquet"), tables, ckpt)
+    ingest_stream(recording_table_stream(spark, src + "/*"), tables, ckpt)
     assert {r.filename for r in tables.ledger().collect()} == {"IR007_1.mat", "bad.mat"}
     _recordings(spark, batches[1]).coalesce(1).write.parquet(os.path.join(src, "b1"))
-    ingest_stream(recording_table_stream(spark, src + "/*", "*.parquet"), tables, ckpt)
+    ingest_stream(recording_table_stream(spark, src + "/*"), tables, ckpt)
     ledger = tables.ledger().collect()
     assert sorted(r.filename for r in ledger) == ["IR007_1.mat", "Normal_1.mat", "bad.mat"]
     status = {r.filename: (r.load_status, r.n_windows) for r in ledger}
@@ -184,6 +184,6 @@ def test_stream_ingest_several_batches_in_one_run(spark, tables):
     for i, name in enumerate(["IR007_1.mat", "OR007_1.mat", "Normal_2.mat"]):
         rows = [(f"/d/m/{name}", mat_bytes([("X_DE_time", _signal(2048 + 512 * i, i))]))]
         _recordings(spark, rows).coalesce(1).write.parquet(os.path.join(src, f"b{i}"))
-    ingest_stream(recording_table_stream(spark, src + "/*", "*.parquet"), tables, ckpt)
+    ingest_stream(recording_table_stream(spark, src + "/*"), tables, ckpt)
     got = {r.filename: r.n_windows for r in tables.ledger().collect()}
     assert got == {"IR007_1.mat": 1, "OR007_1.mat": 2, "Normal_2.mat": 3}

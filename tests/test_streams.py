@@ -5,12 +5,15 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from vibrascope.plans import samples as S
-from vibrascope.streaming.sample_stream import run_to_table, samples_stream, stream_window_features
+from vibrascope.streaming.ingest import recording_file_stream
+from vibrascope.streaming.sample_stream import (SAMPLES_SCHEMA, run_to_table, samples_stream,
+                                                stream_window_features)
 
 
 def test_stream_resumes_without_loss_or_repeats(spark):
@@ -36,3 +39,25 @@ def test_stream_resumes_without_loss_or_repeats(spark):
     assert got.count() == expected.count() >= first
     assert got.select("filename", "window_index").distinct().count() == got.count()
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
+
+
+def test_folder_tables_and_old_files_are_read(spark, tmp_path):
+    """A table stored as several files, one of them a month old."""
+    rows = [(f"Normal_{i}.mat", i, 0.5, None) for i in range(8)]
+    path = str(tmp_path / "signal_samples.parquet")
+    spark.createDataFrame(rows, SAMPLES_SCHEMA).repartition(4).write.parquet(path)
+    old = sorted(p for p in os.listdir(path) if p.startswith("part-"))[0]
+    os.utime(os.path.join(path, old), (1.7e9, 1.7e9))
+    run_to_table(samples_stream(spark, path), str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 8
+
+
+def test_recording_folder_stream_takes_old_files(spark, tmp_path):
+    (tmp_path / "raw" / "deep").mkdir(parents=True)
+    for name, age in (("new.mat", 0), ("deep/old.mat", 40 * 86_400)):
+        file = tmp_path / "raw" / name
+        file.write_bytes(b"made up for the test")
+        os.utime(file, (time.time() - age,) * 2)
+    stream = recording_file_stream(spark, str(tmp_path / "raw")).select("path", "length")
+    run_to_table(stream, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 2

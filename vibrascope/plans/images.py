@@ -23,9 +23,6 @@ from vibrascope.sources.tables import read_table
 EMBEDDING_SIZE = 64
 EPOCHS = 20
 TOP_K = 5
-# Classes are folder names of one dataset; their centroids are brought to
-# the driver only below this many.
-MAX_CLASSES = 100_000
 
 
 def labelled_folder_scan_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,9 +131,7 @@ def centroid_accuracy(images: DataFrame) -> DataFrame:
             .groupBy("class_name", "d").agg(F.avg("v").alias("v")))
     centroids = (dims.groupBy("class_name")
                  .agg(F.array_sort(F.collect_list(F.struct("d", "v"))).alias("c"))
-                 .orderBy("class_name").limit(MAX_CLASSES + 1).collect())
-    if len(centroids) > MAX_CLASSES:
-        raise ValueError("too many classes for centroid scoring")
+                 .orderBy("class_name").collect())
     classes = [r["class_name"] for r in centroids]
     matrix = np.array([[p["v"] for p in r["c"]] for r in centroids]).reshape(
         len(classes), -1) if classes else np.zeros((0, EMBEDDING_SIZE))
@@ -154,16 +149,15 @@ def centroid_accuracy(images: DataFrame) -> DataFrame:
                  if n else np.zeros((0, unit.shape[1])))
             xn = np.linalg.norm(x, axis=1)
             sims = (x @ unit.T) / np.where(xn > 0, xn, 1.0)[:, None]
-            truth = [index.get(c, -1) for c in batch.column("class_name").to_pylist()]
-            ranks = []
-            for row, t in zip(sims, truth):
-                if t < 0:
-                    ranks.append(None)
-                    continue
-                s = row[t]
-                ranks.append(int(np.sum(row > s) + np.sum(row[:t] == s) + 1))
+            truth = np.array([index.get(c, -1) for c in batch.column("class_name").to_pylist()], dtype=int)
+            if len(classes):
+                own = sims[np.arange(n), truth][:, None]
+                earlier = np.arange(len(classes)) < truth[:, None]
+                ranks = ((sims > own) | ((sims == own) & earlier)).sum(axis=1) + 1
+            else:
+                ranks = np.zeros(n, dtype=int)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("path"), pa.array(ranks, pa.int32())], names=["path", "_rank"])
+                [batch.column("path"), pa.array(ranks, pa.int32(), mask=truth < 0)], names=["path", "_rank"])
 
     ranked = test.select("path", "class_name", "embedding").mapInArrow(task, schema)
     return _accuracy(ranked, 0).select("n_test", "top1", "top5")

@@ -20,7 +20,7 @@ from vibrascope.streaming.sample_stream import run_to_table, samples_stream, str
 def stream_window_features_query(spark: SparkSession, folder: str) -> DataFrame:
     """Window features of the sample table read as a stream."""
     out = shared_dir(spark, "stream-window-features")
-    stream = stream_window_features(samples_stream(spark, folder, "signal_samples.parquet"))
+    stream = stream_window_features(samples_stream(spark, f"{folder}/signal_samples.parquet"))
     run_to_table(stream, f"{out}/table", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/table")
 
@@ -41,7 +41,7 @@ def stream_anomaly_flags_query(spark: SparkSession, folder: str) -> DataFrame:
     """Anomaly flags of streamed windows, by a forest fitted once before."""
     detector = fit_detector(current_windows(read_table(spark, folder, "signal_windows")))
     out = shared_dir(spark, "stream-anomaly-flags")
-    stream = stream_window_features(samples_stream(spark, folder, "signal_samples.parquet"))
+    stream = stream_window_features(samples_stream(spark, f"{folder}/signal_samples.parquet"))
     run_to_table(anomaly_flags(stream, detector), f"{out}/table", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/table")
 
@@ -51,7 +51,7 @@ def streaming_ingest_query(spark: SparkSession, folder: str) -> DataFrame:
     tables = example_tables(spark, folder)
     loaded = materialize(tables.ledger().where(F.col("load_status") == "loaded")
                          .select("filename").distinct())
-    ingest_stream(recording_table_stream(spark, folder, "recordings.parquet"), tables,
+    ingest_stream(recording_table_stream(spark, f"{folder}/recordings.parquet"), tables,
                   shared_dir(spark, "ingest-checkpoint"))
     names = recording_files(read_table(spark, folder, "recordings")).select("filename").join(
         loaded, "filename", "left_anti")

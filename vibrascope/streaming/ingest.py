@@ -31,18 +31,24 @@ RECORDINGS_SCHEMA = T.StructType([
 ])
 
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+# Spark's file streams skip files older than a week; recordings are copied with their original times.
+ANY_AGE = "36500d"
+
+
 def recording_file_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Files under ``folder`` at any depth as a stream of binary rows."""
-    return (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    return (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+            .option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
             .load(folder).withColumnRenamed("modificationTime", "modification_time")
             .select("path", F.col("modification_time").cast("timestamp_ntz"), "length", "content"))
 
 
-def recording_table_stream(spark: SparkSession, folder: str, glob: str,
-                           files_per_batch: int = 1) -> DataFrame:
-    """Parquet files of recording rows under ``folder`` read as a stream."""
-    return (spark.readStream.schema(RECORDINGS_SCHEMA).option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+def recording_table_stream(spark: SparkSession, path: str,
+                           files_per_batch: int = 100) -> DataFrame:
+    """A stored table of recording rows (one Parquet file or a folder of them) read as a stream."""
+    return (spark.readStream.schema(RECORDINGS_SCHEMA).option("maxFileAge", ANY_AGE)
+            .option("maxFilesPerTrigger", files_per_batch).parquet(path))
 
 
 def ingest_stream(recordings: DataFrame, tables: Tables, checkpoint: str,
