@@ -221,7 +221,16 @@ def _open_pairs(shared: DataFrame, component: DataFrame, percent: int) -> DataFr
                   & _may_link("a", "b", percent)).select(F.col("a.doc_id"), F.col("b.doc_id").alias("other"))
 
 
-def _linked(docs: DataFrame, pairs: DataFrame, copies: DataFrame, size: int, percent: int) -> DataFrame:
+def _first_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
+    """The distinct pairs (a, b), a < b, of different sets. Copies have equal sets, so
+    the first of them stands for all."""
+    first = copies.select("doc_id", "first_copy")
+    pairs = pairs.distinct().join(first, "doc_id").select("other", F.col("first_copy").alias("a")).join(
+        first.withColumnRenamed("doc_id", "other"), "other").select("a", F.col("first_copy").alias("b"))
+    return pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose similarity reaches the threshold, computed from the whole sets."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,11 +243,6 @@ def _linked(docs: DataFrame, pairs: DataFrame, copies: DataFrame, size: int, per
                 yield pa.record_batch([batch.column(0)[low:high], pa.ListArray.from_arrays(offsets, np.concatenate(own))],
                                       ["doc_id", "shingles"])
 
-    # Copies have equal sets: only the first of them is compared.
-    first = copies.select("doc_id", "first_copy")
-    pairs = pairs.distinct().join(first, "doc_id").select("other", F.col("first_copy").alias("a")).join(
-        first.withColumnRenamed("doc_id", "other"), "other").select("a", F.col("first_copy").alias("b"))
-    pairs = materialize(pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     ids = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
     found = with_ids(docs.select("doc_id", "text"), ids, "doc_id").mapInArrow(sets, "doc_id long, shingles array<long>")
     common = F.size(F.array_intersect("x.shingles", "y.shingles"))
@@ -272,10 +276,16 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = SHINGLE_WORD
 
     entries = docs.mapInArrow(_index_entries(heads, percent, small, frequencies), "key long, doc_id long, spot long, part int")
     shared = materialize(_shared_lists(entries, percent))
+    # The first of several copies is in every list that the others are in.
+    others = copies.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("first_copy")).alias("first")).where("not first")
+    shared = without_ids(shared, materialize(others.select("doc_id")), "doc_id")
+
     same = copies.where("doc_id <> first_copy").select("doc_id", "first_copy")
-    links = materialize(same.union(_linked(docs, _leader_pairs(shared, percent), copies, shingle_words, percent)))
+    compared = materialize(_first_copies(_leader_pairs(shared, percent), copies))
+    links = materialize(same.union(_linked(docs, compared, shingle_words, percent)))
     component = connected_components(links)
-    more = _linked(docs, _open_pairs(shared, component, percent), copies, shingle_words, percent)
+    left = _first_copies(_open_pairs(shared, component, percent), copies).join(compared, ["a", "b"], "left_anti")
+    more = _linked(docs, materialize(left), shingle_words, percent)
     component = connected_components(component.union(more))
     return copies.join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
