@@ -15,6 +15,11 @@ estimated cost over the whole corpus. In a first pass each list links its member
 to one leader only, so that thousands of near copies cost thousands of
 comparisons, not millions. A second pass compares the members of a list that are
 still in different components, so no link between components is lost.
+
+Pairs that the index finds are sieved before their whole sets are fetched. The
+sieve of a set holds how many shingles fall in each of some hash ranges. The
+smaller counts of two sieves add up to at least the size of the intersection, so
+a pair whose sum is too small cannot be linked.
 """
 
 from __future__ import annotations
@@ -41,6 +46,9 @@ FREQUENCY_SLOTS = 1 << 20
 _SLICES = 64
 # Sets above this size are never cheaper to find through pairs of shingles.
 MOST_SMALL = 64
+# A set's sieve has a range for about this many shingles, and a least number of ranges.
+SIEVE_SHINGLES = 8
+LEAST_RANGES = 64
 # An inverted list is split into parts of about this many documents.
 LIST_ROWS = 100_000
 # Documents whose index entries are made at a time.
@@ -87,14 +95,26 @@ def _head_size(n: int, percent: int, shared: int) -> int:
     return min(n, n - (n * percent + 99) // 100 + shared)
 
 
+def _sieve(hashes: np.ndarray) -> np.ndarray:
+    """Shingles of one set in each of 2**k equal hash ranges."""
+    bits = max(LEAST_RANGES, len(hashes) // SIEVE_SHINGLES).bit_length() - 1
+    return np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint16)
+
+
+def _most_common(a: np.ndarray, b: np.ndarray) -> int:
+    """The largest intersection that two sets with these sieves can have."""
+    ranges = min(len(a), len(b))
+    return int(np.minimum(*(x.reshape(ranges, -1).sum(axis=1) for x in (a, b))).sum())
+
+
 def _shingle_heads(size: int, percent: int, frequencies) -> BatchMap:
-    """From (doc_id, text) to each document's set size, set fingerprint and head of its set."""
+    """From (doc_id, text) to each document's set size, set fingerprint, head of its set and sieve."""
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = frequencies.value
         for batch in batches:
             texts = batch.column(1)
-            sizes, marks, found = [], [], []
+            sizes, marks, found, sieves = [], [], [], []
             for low, high in text_blocks(texts):
                 hashes, first = shingle_hashes(hash_words(texts[low:high], fold_case=True), size)
                 for i in range(high - low):
@@ -103,9 +123,10 @@ def _shingle_heads(size: int, percent: int, frequencies) -> BatchMap:
                     sizes.append(len(own))
                     marks.append(np.array([mix(own).sum(), mix(own * own).sum()], np.uint64).tobytes())
                     found.append(own[order[:_head_size(len(own), percent, 2)]].tobytes())
+                    sieves.append(_sieve(own).tobytes())
             yield pa.record_batch(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()), pa.array(found, pa.binary())],
-                ["doc_id", "n_shingles", "fingerprint", "head"])
+                [batch.column(0), pa.array(sizes, pa.int64()), *(pa.array(x, pa.binary()) for x in (marks, found, sieves))],
+                ["doc_id", "n_shingles", "fingerprint", "head", "sieve"])
 
     return heads
 
@@ -230,7 +251,28 @@ def _first_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
     return pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def _ids_of(pairs: DataFrame) -> DataFrame:
+    return materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
+
+
+def _sieved(sieves: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) without those that their sieves rule out."""
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = []
+            for pair in zip(batch.column(2), batch.column(3)):
+                a, b = (np.frombuffer(x.as_buffer(), np.uint16) for x in pair)
+                kept.append(_most_common(a, b) * (100 + percent) >= (int(a.sum()) + int(b.sum())) * percent)
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    found = with_ids(sieves, _ids_of(pairs), "doc_id")
+    x, y = (found.select(F.col("doc_id").alias(key), F.col("sieve").alias(f"sieve_{key}")) for key in "ab")
+    return pairs.join(x, "a").join(y, "b").select("a", "b", "sieve_a", "sieve_b").mapInArrow(
+        possible, "a long, b long").distinct()
+
+
+def _linked(docs: DataFrame, sieves: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose similarity reaches the threshold, computed from the whole sets."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,8 +285,8 @@ def _linked(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataF
                 yield pa.record_batch([batch.column(0)[low:high], pa.ListArray.from_arrays(offsets, np.concatenate(own))],
                                       ["doc_id", "shingles"])
 
-    ids = materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
-    found = with_ids(docs.select("doc_id", "text"), ids, "doc_id").mapInArrow(sets, "doc_id long, shingles array<long>")
+    pairs = materialize(_sieved(sieves, pairs, percent))
+    found = with_ids(docs.select("doc_id", "text"), _ids_of(pairs), "doc_id").mapInArrow(sets, "doc_id long, shingles array<long>")
     common = F.size(F.array_intersect("x.shingles", "y.shingles"))
     return (pairs.join(found.alias("x"), F.col("a") == F.col("x.doc_id"))
             .join(found.alias("y"), F.col("b") == F.col("y.doc_id"))
@@ -267,11 +309,11 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = SHINGLE_WORD
     frequencies = docs.sparkSession.sparkContext.broadcast(_shingle_frequencies(docs, shingle_words))
     heads = _shingle_heads(shingle_words, percent, frequencies)
     # Heads take a third of the text's size, so those of larger sets are computed again when they are indexed.
-    sizes = docs.mapInArrow(heads, "doc_id long, n_shingles long, fingerprint binary, head binary")
+    sizes = docs.mapInArrow(heads, "doc_id long, n_shingles long, fingerprint binary, head binary, sieve binary")
     sizes = materialize(sizes.withColumn("head", F.when(F.col("n_shingles") <= MOST_SMALL, F.col("head"))))
     small = _small_limit(sizes, percent, frequencies)
     first = sizes.where("n_shingles > 0").groupBy("n_shingles", "fingerprint").agg(F.min("doc_id").alias("first_copy"))
-    copies = materialize(sizes.drop("head").join(first, ["n_shingles", "fingerprint"], "left").select(
+    copies = materialize(sizes.drop("head", "sieve").join(first, ["n_shingles", "fingerprint"], "left").select(
         "doc_id", "n_shingles", F.coalesce("first_copy", "doc_id").alias("first_copy")))
 
     entries = docs.mapInArrow(_index_entries(heads, percent, small, frequencies), "key long, doc_id long, spot long, part int")
@@ -280,12 +322,13 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = SHINGLE_WORD
     others = copies.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("first_copy")).alias("first")).where("not first")
     shared = without_ids(shared, materialize(others.select("doc_id")), "doc_id")
 
+    sieves = sizes.select("doc_id", "sieve")
     same = copies.where("doc_id <> first_copy").select("doc_id", "first_copy")
     compared = materialize(_first_copies(_leader_pairs(shared, percent), copies))
-    links = materialize(same.union(_linked(docs, compared, shingle_words, percent)))
+    links = materialize(same.union(_linked(docs, sieves, compared, shingle_words, percent)))
     component = connected_components(links)
     left = _first_copies(_open_pairs(shared, component, percent), copies).join(compared, ["a", "b"], "left_anti")
-    more = _linked(docs, materialize(left), shingle_words, percent)
+    more = _linked(docs, sieves, materialize(left), shingle_words, percent)
     component = connected_components(component.union(more))
     return copies.join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
