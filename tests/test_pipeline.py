@@ -105,6 +105,38 @@ def test_rerun_completes_a_stopped_load(spark, tables):
     tables.remove_staging()
 
 
+@pytest.mark.parametrize("stopped_write", [1, 2, 3])
+def test_rerun_after_a_stop_in_a_table_write(spark, tables, monkeypatch, stopped_write):
+    """A load writes reserved ids, windows and the final ledger. A stop in any of
+    them, after the old rows are gone, loses and repeats nothing."""
+    old = ("/d/c/IR007_1.mat", mat_bytes([("X_DE_time", _signal(3072))]))
+    new = ("/d/c/Normal_1.mat", mat_bytes([("X_DE_time", _signal(2560))]))
+    run_load(_recordings(spark, [old]), tables, run_ts=T1)
+    old_id = _ledger(tables)["IR007_1.mat"].file_id
+
+    writes = []
+
+    def stop(self, table, staged):
+        writes.append(table)
+        if len(writes) == stopped_write:
+            spark.createDataFrame([], spark.table(table).schema).write.insertInto(table, overwrite=True)
+            raise RuntimeError("stopped by the test")
+        copy_in(self, table, staged)
+
+    copy_in = Tables._copy_in
+    with monkeypatch.context() as patch:
+        patch.setattr(Tables, "_copy_in", stop)
+        with pytest.raises(RuntimeError, match="stopped by the test"):
+            run_load(_recordings(spark, [old, new]), tables, run_ts=T2)
+
+    restarted = Tables(spark, tables.database, tables.root)
+    run_load(_recordings(spark, [old, new]), restarted, run_ts=T2)
+    rows = {name: (r.file_id, r.created_at, r.load_status, r.n_windows) for name, r in _ledger(restarted).items()}
+    assert rows == {"IR007_1.mat": (old_id, T1, "loaded", 3), "Normal_1.mat": (old_id + 1, T2, "loaded", 2)}
+    assert sorted((r.file_id, r.window_index) for r in restarted.windows().collect()) == [
+        (old_id, 0), (old_id, 1), (old_id, 2), (old_id + 1, 0), (old_id + 1, 1)]
+
+
 def test_typed_tables_defaults(spark, tables):
     tables.create()
     spark.sql(f"INSERT INTO {tables.ledger_name} (file_id, filename, machine_condition) "

@@ -3,6 +3,9 @@
 Parquet tables have no transactions, keys or MERGE, so updates are staged:
 merged rows are first written to a staging folder and the table is then
 overwritten from that copy (a table cannot be overwritten from itself).
+Spark deletes old files before it writes new ones, so the path of the copy is
+kept in the table's properties until the overwrite has ended: after a stop,
+:meth:`Tables.create` finishes it, and no row is lost.
 The feature table is partitioned by ``file_bucket = file_id div 256``:
 blocks of consecutive file ids. New files get consecutive new ids, so an
 incremental run rewrites only the blocks of its new and retried files, with
@@ -24,6 +27,8 @@ from vibrascope.schemas import LEDGER, WINDOWS
 LEDGER_TABLE = "source_files"
 WINDOWS_TABLE = "signal_windows"
 FILES_PER_BUCKET = 256
+# Table property that names the staged copy of an overwrite under way.
+UNFINISHED = "vibrascope.unfinished_overwrite"
 
 # Defaults of omitted columns: SQL expression, and the value as reported.
 DEFAULTS = {
@@ -58,8 +63,9 @@ class Tables:
 
     # ------------------------------------------------------------ creation
     def create(self) -> bool:
-        """Create the database and both tables where absent; True if the
-        ledger table was created now."""
+        """Create the database and both tables where absent, and finish an
+        overwrite that an earlier run left undone; True if the ledger table
+        was created now."""
         sql = self.spark.sql
         sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/db'")
         created = not self.spark.catalog.tableExists(f"`{self.database}`.`{LEDGER_TABLE}`")
@@ -67,6 +73,9 @@ class Tables:
             f"USING parquet LOCATION '{self.root}/{LEDGER_TABLE}'")
         sql(f"CREATE TABLE IF NOT EXISTS {self.windows_name} ({_ddl(WINDOWS_TABLE)}) "
             f"USING parquet PARTITIONED BY (file_bucket) LOCATION '{self.root}/{WINDOWS_TABLE}'")
+        for table in (self.ledger_name, self.windows_name):
+            for row in sql(f"SHOW TBLPROPERTIES {table}").where(F.col("key") == UNFINISHED).collect():
+                self._overwrite(table, row["value"])
         return created
 
     def describe(self) -> DataFrame:
@@ -128,13 +137,30 @@ class Tables:
             cols.append(value.cast(f.dataType).alias(f.name))
         return df.select(*cols)
 
+    def _overwrite(self, table: str, staged: str) -> None:
+        """Replace the rows of ``table`` (of the feature table: those of the
+        staged buckets) by the complete copy in the folder ``staged``."""
+        self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{UNFINISHED}' = '{staged}')")
+        self._copy_in(table, staged)
+        self.spark.sql(f"ALTER TABLE {table} UNSET TBLPROPERTIES ('{UNFINISHED}')")
+
+    def _copy_in(self, table: str, staged: str) -> None:
+        key = "spark.sql.sources.partitionOverwriteMode"
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, "dynamic")
+        try:
+            (self.spark.read.parquet(staged).select(*self.spark.table(table).columns)
+             .write.insertInto(table, overwrite=True))
+        finally:
+            self.spark.conf.set(key, previous)
+
     def write_ledger(self, ledger: DataFrame) -> None:
         """Replace the ledger by ``ledger`` (staged first); omitted columns
         take their defaults."""
         rows = self.with_defaults(ledger, LEDGER_TABLE)
         staged = self.stage(rows, "ledger")
         self._check_required(staged, LEDGER_TABLE)
-        staged.write.insertInto(self.ledger_name, overwrite=True)
+        self._overwrite(self.ledger_name, self._staged[-1][1])
 
     def append_windows(self, windows: DataFrame) -> None:
         rows = self._with_bucket(windows)
@@ -142,16 +168,18 @@ class Tables:
 
     @classmethod
     def _with_bucket(cls, windows: DataFrame) -> DataFrame:
+        """Rows with their bucket, dealt out by it so that each bucket gets few
+        files; adaptive execution splits a bucket that is too large for a task."""
         rows = cls.with_defaults(windows, WINDOWS_TABLE)
         return rows.withColumn(
-            "file_bucket", F.floor(F.col("file_id") / F.lit(FILES_PER_BUCKET)).cast("int"))
+            "file_bucket", F.floor(F.col("file_id") / F.lit(FILES_PER_BUCKET)).cast("int")
+        ).hint("rebalance", "file_bucket")
 
     def replace_windows(self, new_windows: DataFrame, file_ids: DataFrame) -> None:
         """Remove every stored window of the ``file_ids`` rows and add
         ``new_windows``.
 
-        Only the buckets holding those files are rewritten; each bucket is
-        swapped whole, so readers see a file's old or new rows, never both.
+        Only the buckets holding those files are rewritten, each of them whole.
         """
         ids = file_ids.select(F.col("file_id").cast("long")).distinct()
         buckets = sorted(r[0] for r in ids.select(
@@ -163,14 +191,7 @@ class Tables:
         merged = self._with_bucket(old.unionByName(new_windows.select(*old.columns)))
         staged = self.stage(merged, "windows", partition_by="file_bucket")
         self._check_required(staged, WINDOWS_TABLE)
-        key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
-        try:
-            (staged.select(*[f.name for f in WINDOWS.fields], "file_bucket")
-             .write.insertInto(self.windows_name, overwrite=True))
-        finally:
-            self.spark.conf.set(key, previous)
+        self._overwrite(self.windows_name, self._staged[-1][1])
 
     def import_snapshot(self, ledger: DataFrame, windows: DataFrame) -> None:
         """Fill empty tables with existing ledger and window rows."""
