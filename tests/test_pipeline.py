@@ -179,6 +179,29 @@ def test_load_folder_of_files(spark, tables):
     assert out["empty.mat"].load_status == "failed" and out["empty.mat"].load_error
 
 
+def test_loaded_files_are_not_opened_again(spark, tables):
+    """Spark refuses to open files above a set length, so a rerun only ends if it leaves the loaded one closed."""
+    from vibrascope.plans.pipeline import load_folder
+    folder = tempfile.mkdtemp(prefix="vibrascope-raw-")
+
+    def add(name, n):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(mat_bytes([("X_DE_time", _signal(n))]))
+
+    add("IR007 [1].mat", 8192)
+    load_folder(spark, folder, tables, run_ts=T1)
+    add("Normal_1.mat", 2048)
+    key = "spark.sql.sources.binaryFile.maxLength"
+    spark.conf.set(key, 8 * 8192)
+    try:
+        out = load_folder(spark, folder, tables, run_ts=T2).processed.collect()
+        with pytest.raises(Exception, match="(?i)length"):
+            load_folder(spark, folder, tables, run_ts=T2, full_reload=True)
+    finally:
+        spark.conf.unset(key)
+    assert [(r.filename, r.load_status, r.n_windows) for r in out] == [("Normal_1.mat", "loaded", 1)]
+
+
 def test_table_types_match_stored_tables(spark, tables):
     from tests.conftest import data_dir
     tables.create()

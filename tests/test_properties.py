@@ -4,6 +4,7 @@ identity, and the feature kernel against direct formulas."""
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -42,3 +43,12 @@ def test_energy_identity_and_formulas(w, seed):
     d = x - x.mean(axis=1, keepdims=True)
     kurt = (d ** 4).mean(axis=1) / (d ** 2).mean(axis=1) ** 2 - 3
     assert np.allclose(f["kurtosis"], kurt)
+
+
+def test_exact_quantile_of_mostly_equal_values(spark):
+    from vibrascope.operators.quantiles import exact_quantile_value
+    values = [0.0] * 3000 + [None] * 5 + [float(i) for i in range(1, 101)]
+    rows = spark.createDataFrame([(v,) for v in values], "x double")
+    present = [v for v in values if v is not None]
+    for q in (0.0, 0.5, 0.9677, 0.98, 1.0):
+        assert exact_quantile_value(rows, "x", q) == pytest.approx(float(np.quantile(present, q)))

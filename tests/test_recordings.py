@@ -143,7 +143,10 @@ def test_content_join_by_complement_gives_same_rows(spark):
     rec = spark.read.parquet(data_dir("sf0.01") + "/recordings.parquet")
     files = recording_files(rec)
     direct = sorted((r.path, r.filename) for r in with_content(files, rec).collect())
-    by_others = sorted((r.path, r.filename) for r in with_content(files, rec, 5).collect())
+    chosen = {r.path for r in files.collect()}
+    other_bytes = sum(len(r.path.encode()) for r in rec.select("path").collect() if r.path not in chosen)
+    assert 1 < other_bytes < sum(len(p.encode()) for p in chosen)
+    by_others = sorted((r.path, r.filename) for r in with_content(files, rec, other_bytes).collect())
     by_shuffle = sorted((r.path, r.filename) for r in with_content(files, rec, 1).collect())
     assert direct == by_others == by_shuffle and len(direct) == files.count()
 

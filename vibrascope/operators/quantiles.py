@@ -2,8 +2,8 @@
 
 Spark's exact ``percentile`` keeps every value of a group in one buffer. The
 exact quantile here brackets the wanted rank with ``percentile_approx``,
-counts the values below the bracket, and ranks only the values inside it,
-which hold a small, bounded share of the rows. If the bracket misses the
+counts the values below the bracket, and ranks only the distinct values inside
+it, which are a small, bounded share of the rows. If the bracket misses the
 rank it is widened until it is the whole range.
 """
 
@@ -14,8 +14,6 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vibrascope.session import materialize
-
 # Relative rank accuracy of the bracketing sketch (rank error <= n / this).
 SKETCH_ACCURACY = 100_000
 
@@ -44,12 +42,11 @@ def kth_values(df: DataFrame, col: str, ranks: list[int], n: int) -> dict[int, f
         inside = vals.where(cond)
         n_inside = inside.count()
         if below < lo_r and below + n_inside >= hi_r:
-            local = [r - below for r in ranks]
-            ranked = inside.withColumn(
-                "_r", F.row_number().over(Window.orderBy("v")))
-            rows = ranked.where(F.col("_r").isin(local)).collect()
-            got = {int(r["_r"]) + below: float(r["v"]) for r in rows}
-            return got
+            # Equal values become one row with a count before they meet in one task.
+            upto = F.sum("count").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+            distinct = inside.groupBy("v").count().withColumn("upto", upto)
+            found = distinct.agg(*[F.min(F.when(F.col("upto") >= r - below, F.col("v"))) for r in ranks]).first()
+            return {r: float(v) for r, v in zip(ranks, found)}
         margin *= 4
 
 
@@ -58,12 +55,11 @@ def exact_quantile_value(df: DataFrame, col: str, q: float) -> float | None:
 
     With sorted values v1..vn, the result is the value at position
     1 + q·(n-1), interpolated between its neighbours; NULL for no values.
+    ``df`` is read several times, so pass a stored or materialised one.
     """
-    values = materialize(df.select(col).where(F.col(col).isNotNull()))
-    n = values.count()
+    n = df.where(F.col(col).isNotNull()).count()
     if n == 0:
         return None
-    df = values
     pos = 1 + q * (n - 1)
     k1, k2 = math.floor(pos), math.ceil(pos)
     got = kth_values(df, col, sorted({k1, k2}), n)

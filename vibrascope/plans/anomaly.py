@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from vibrascope.operators.current import current_windows
 from vibrascope.operators.isolation_forest import fit_forest, load_forest, score_rows
-from vibrascope.operators.joins import broadcast_if_small
 from vibrascope.operators.metrics import classification_report
 from vibrascope.operators.quantiles import exact_quantile_value
 from vibrascope.operators.sampling import seeded_sample, stratified_split
@@ -68,7 +67,7 @@ class Detector:
     def threshold(self) -> float | None:
         """The (1 - contamination) quantile of the training rows' scores."""
         if not self._has_threshold:
-            scores = score_rows(self._train, self.forest, FEATURES)
+            scores = materialize(score_rows(self._train, self.forest, FEATURES).select("score"))
             self._threshold = exact_quantile_value(scores, "score", 1.0 - self._contamination)
             self._has_threshold = True
         return self._threshold
@@ -99,11 +98,12 @@ def isolation_forest_fit_query(spark: SparkSession, folder: str) -> DataFrame:
     return fit_detector(_windows(spark, folder)).nodes
 
 
-def isolation_forest_predict(windows: DataFrame) -> DataFrame:
-    """Scores and predictions of every complete current window."""
+def isolation_forest_predict(windows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Scores and predictions of every complete current window, with the
+    columns ``keep`` of the windows."""
     detector = fit_detector(windows)
-    return detector.predict(complete_rows(windows).select("window_id", *FEATURES)).select(
-        "window_id", "score", "prediction")
+    return detector.predict(complete_rows(windows).select("window_id", *keep, *FEATURES)).select(
+        "window_id", *keep, "score", "prediction")
 
 
 def isolation_forest_predict_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,10 +112,8 @@ def isolation_forest_predict_query(spark: SparkSession, folder: str) -> DataFram
 
 def anomaly_share_by_file(windows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per file: scored windows, flagged windows and the flagged share."""
-    preds = isolation_forest_predict(windows).join(
-        windows.select("window_id", "file_id"), "window_id")
-    files = broadcast_if_small(ledger.select("file_id", "filename"))
-    return (preds.join(files, "file_id").groupBy("filename").agg(
+    preds = isolation_forest_predict(windows, keep=("file_id",))
+    return (preds.join(ledger.select("file_id", "filename"), "file_id").groupBy("filename").agg(
         F.count(F.lit(1)).alias("n_windows"),
         F.count_if(F.col("prediction") == -1).alias("n_flagged"))
         .withColumn("flagged_pct", F.round(

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vibrascope.operators.joins import broadcast_if_small
 from vibrascope.schemas import CONDITIONS, LOAD_STATUSES
 from vibrascope.session import materialize
 from vibrascope.sources.tables import read_table
@@ -74,7 +73,7 @@ def integrity_audit(windows: DataFrame, ledger: DataFrame) -> DataFrame:
     keys = ids.groupBy("file_id", "window_index").agg(F.count(F.lit(1)).alias("ids"))
     key_repeated = (keys.agg(F.sum(F.col("ids") - 1).alias("n"))
                     .select(F.lit("window_key_repeated").alias("rule"), "n"))
-    ledger_ids = broadcast_if_small(ledger.select("file_id").distinct())
+    ledger_ids = ledger.select("file_id").distinct()
     orphan = (ids.join(ledger_ids, "file_id", "left_anti")
               .agg(F.countDistinct("window_id").alias("n"))
               .select(F.lit("window_orphan").alias("rule"), "n"))

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vibrascope.operators.current import current_windows
-from vibrascope.operators.joins import broadcast_if_small
 from vibrascope.operators.samples import dedup_samples
 from vibrascope.plans.recordings import window_features
 from vibrascope.schemas import FEATURES
@@ -101,7 +100,7 @@ def feature_drift_by_folder(recordings: DataFrame) -> DataFrame:
         "filename",
         F.nullif(F.regexp_extract("path", r"/(campaign_[^/]*)/", 1), F.lit("")).alias("campaign"),
         F.regexp_extract("path", r"([^/]*)/[^/]*$", 1).alias("folder"))
-    wins = window_features(recordings).join(broadcast_if_small(files), "filename")
+    wins = window_features(recordings).join(files, "filename")
     stats = [F.count(F.lit(1)).alias("n_windows")]
     for f in FEATURES:
         stats += [F.avg(f).alias(f"mean_{f}"), F.stddev_pop(f).alias(f"std_{f}")]
@@ -126,17 +125,17 @@ def window_feature_outliers(windows: DataFrame, cutoff: float = OUTLIER_Z,
     z = 0.6745·(x - median) / MAD, with median and MAD per label from a
     quantile sketch (for small groups the lower median exactly). Features
     with MAD 0 are skipped. Two aggregations with map-side partial steps;
-    the per-label statistics (two values per feature and label) are joined
-    back behind a size check.
+    the per-label statistics (two values per feature, for a handful of labels)
+    are broadcast.
     """
     cw = current_windows(windows, ["label"] + FEATURES)
     med = cw.groupBy("label").agg(*[
         F.percentile_approx(f, F.lit(0.5), F.lit(accuracy)).alias(f"_med_{f}") for f in FEATURES])
-    dev = cw.join(broadcast_if_small(med), "label")
+    dev = cw.join(F.broadcast(med), "label")
     mad = dev.groupBy("label").agg(*[
         F.percentile_approx(F.abs(F.col(f) - F.col(f"_med_{f}")), F.lit(0.5), F.lit(accuracy))
         .alias(f"_mad_{f}") for f in FEATURES])
-    scored = dev.join(broadcast_if_small(mad), "label")
+    scored = dev.join(F.broadcast(mad), "label")
     z = {f: F.when(F.col(f"_mad_{f}") > 0, F.abs(F.lit(MAD_SCALE) * (F.col(f) - F.col(f"_med_{f}"))
                                                  / F.col(f"_mad_{f}")))
          for f in FEATURES}

@@ -23,6 +23,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -30,7 +31,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vibrascope.functions.labels import label_etl
-from vibrascope.operators.joins import broadcast_if_small
 from vibrascope.operators.keys import assign_keys
 from vibrascope.operators.segments import check_window
 from vibrascope.plans.audit import integrity_audit
@@ -40,8 +40,8 @@ from vibrascope.plans.tables import Tables
 from vibrascope.plans.windows import run_totals
 from vibrascope.schemas import FEATURES, LEDGER
 from vibrascope.session import shared_dir
-from vibrascope.sources.recordings import (read_recording_folder, recording_files,
-                                           select_channels, with_content)
+from vibrascope.sources.recordings import (open_recordings, read_recording_folder,
+                                           recording_files, select_channels, with_content)
 from vibrascope.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -115,8 +115,7 @@ def new_windows_of(channels: DataFrame, keys: DataFrame, run_ts: dt.datetime,
     loaded = outcomes_of(channels, window_size, stride).where(F.col("load_status") == "loaded")
     feats = features_of_signals(loaded.select("filename", "samples"), window_size, stride,
                                 sampling_rate)
-    ids = broadcast_if_small(keys.select("filename", "file_id"))
-    return (feats.join(ids, "filename")
+    return (feats.join(keys.select("filename", "file_id"), "filename")
             .select(((F.col("file_id") * F.lit(2 ** WINDOW_ID_SHIFT)) + F.col("window_index"))
                     .cast("long").alias("window_id"),
                     "file_id", "window_index", *FEATURES,
@@ -126,8 +125,13 @@ def new_windows_of(channels: DataFrame, keys: DataFrame, run_ts: dt.datetime,
 
 def run_load(recordings: DataFrame, tables: Tables, window_size: int = WINDOW_SIZE,
              stride: int = STRIDE, sampling_rate: int = SAMPLING_RATE_HZ,
-             run_ts: dt.datetime | None = None, full_reload: bool = False) -> LoadResult:
-    """Load a folder listing of recordings into the ledger and feature table."""
+             run_ts: dt.datetime | None = None, full_reload: bool = False,
+             open_files: Callable[[DataFrame], DataFrame] | None = None) -> LoadResult:
+    """Load recordings into the ledger and feature table.
+
+    ``recordings`` is a table with content, or a listing without it; then
+    ``open_files`` gives the content of the files to process, and only of those.
+    """
     check_window(window_size, stride)
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
     tables.create()
@@ -138,15 +142,16 @@ def run_load(recordings: DataFrame, tables: Tables, window_size: int = WINDOW_SI
     files = recording_files(recordings)
     todo = files if full_reload else files.join(
         pending_names(files, ledger0).select("filename"), "filename", "left_semi")
+    todo = tables.stage(todo, "files")
     keys = assign_keys(todo, ledger0, windows0)
+    content = open_files(todo) if open_files else with_content(todo, recordings)
     # Decoded signals feed both the outcomes and the windows. They are kept
     # on the executors (memory, then local disk) rather than written to the
     # shared folder: a lost executor only re-decodes its own files.
-    channels = select_channels(with_content(todo, recordings)).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    channels = select_channels(content).persist(StorageLevel.MEMORY_AND_DISK)
     outcomes = tables.stage(
         outcomes_of(channels, window_size, stride).drop("samples")
-        .join(broadcast_if_small(keys), "filename"), "outcomes")
+        .join(keys, "filename"), "outcomes")
 
     # New names get 'pending' rows first, so a stopped run keeps their ids.
     reserve = outcomes.where(F.col("is_new")).select(
@@ -179,9 +184,11 @@ def load_folder(spark: SparkSession, folder: str, tables: Tables,
                 window_size: int = WINDOW_SIZE, stride: int = STRIDE,
                 sampling_rate: int = SAMPLING_RATE_HZ, run_ts: dt.datetime | None = None,
                 full_reload: bool = False) -> LoadResult:
-    """The load job's entry point: load the recordings under ``folder``."""
-    return run_load(read_recording_folder(spark, folder), tables, window_size, stride,
-                    sampling_rate, run_ts, full_reload)
+    """The load job's entry point: load the recordings under ``folder``. Files
+    that the ledger marks as loaded are listed but not opened."""
+    return run_load(read_recording_folder(spark, folder, with_content=False), tables, window_size,
+                    stride, sampling_rate, run_ts, full_reload,
+                    open_files=lambda files: open_recordings(spark, folder, files))
 
 
 def example_tables(spark: SparkSession, folder: str) -> Tables:
@@ -238,7 +245,7 @@ def ledger_upsert_query(spark: SparkSession, folder: str) -> DataFrame:
     recordings = read_table(spark, folder, "recordings")
     ledger = tables.stage(tables.ledger(), "ledger-before")
     keys = assign_keys(recording_files(recordings), ledger, tables.windows())
-    outcomes = load_outcome(recordings).join(broadcast_if_small(keys), "filename")
+    outcomes = load_outcome(recordings).join(keys, "filename")
     merged = tables.stage(upsert_ledger(ledger, outcomes, EXAMPLE_RUN_TIME, SAMPLING_RATE_HZ),
                           "ledger-merged")
     tables.write_ledger(merged)

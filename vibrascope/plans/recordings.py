@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from vibrascope.functions.features import with_features, with_magnitudes
 from vibrascope.functions.labels import base_name, label_etl, label_notebook, stem
-from vibrascope.operators.joins import broadcast_if_small
 from vibrascope.operators.segments import check_window, segment_arrays, window_count
 from vibrascope.schemas import FEATURES
 from vibrascope.sources.recordings import (decode_variables, is_recording_path,
@@ -262,8 +261,15 @@ def build_dataset_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dataset_preview(recordings: DataFrame, rows: int = 5) -> DataFrame:
-    """The first rows of the feature dataset by file, then window number."""
-    return build_dataset(recordings).orderBy("file", "window_index").limit(rows)
+    """The first rows of the feature dataset by file, then window number.
+
+    Every loaded file has at least one window, so the first ``rows`` loaded
+    files hold them all, and only those are cut into windows.
+    """
+    first = (load_outcome(recordings).where(F.col("load_status") == "loaded")
+             .orderBy("filename").limit(rows).select("path"))
+    files = recordings.join(F.broadcast(first), "path", "left_semi")
+    return build_dataset(files).orderBy("file", "window_index").limit(rows)
 
 
 def dataset_preview_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,7 +311,7 @@ def catalogue_enrich(catalogue: DataFrame, recordings: DataFrame) -> DataFrame:
     """Numbered recordings with their registered condition and fault facts."""
     names = (recording_files(recordings).select("filename")
              .where(stem(F.col("filename")).rlike(r"^[0-9]+$")))
-    return (names.join(broadcast_if_small(_catalogue_by_name(catalogue)), "filename", "left")
+    return (names.join(_catalogue_by_name(catalogue), "filename", "left")
             .select("filename", "recording_id",
                     F.col("machine_condition").alias("catalogue_condition"),
                     "fault_location", "fault_diameter_mm", "motor_load_hp",
@@ -319,8 +325,8 @@ def catalogue_enrich_query(spark: SparkSession, folder: str) -> DataFrame:
 def catalogue_condition_summary(catalogue: DataFrame, recordings: DataFrame) -> DataFrame:
     """Condition summary of fresh windows, labelled by the catalogue where a
     file is registered and by the name rule elsewhere."""
-    cat = broadcast_if_small(_catalogue_by_name(catalogue).select(
-        "filename", F.col("machine_condition").alias("_cat")))
+    cat = _catalogue_by_name(catalogue).select(
+        "filename", F.col("machine_condition").alias("_cat"))
     wins = window_features(recordings).join(cat, "filename", "left").withColumn(
         "label", F.coalesce(F.col("_cat"), F.col("label")))
     return (wins.groupBy("label").agg(

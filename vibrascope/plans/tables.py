@@ -21,7 +21,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vibrascope.operators.joins import broadcast_if_small
 from vibrascope.schemas import LEDGER, WINDOWS
 
 LEDGER_TABLE = "source_files"
@@ -187,7 +186,7 @@ class Tables:
         if not buckets:
             return
         old = (self.spark.table(self.windows_name).where(F.col("file_bucket").isin(buckets))
-               .join(broadcast_if_small(ids), "file_id", "left_anti").drop("file_bucket"))
+               .join(ids, "file_id", "left_anti").drop("file_bucket"))
         merged = self._with_bucket(old.unionByName(new_windows.select(*old.columns)))
         staged = self.stage(merged, "windows", partition_by="file_bucket")
         self._check_required(staged, WINDOWS_TABLE)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from vibrascope.functions.labels import label_etl
 from vibrascope.operators.current import current_windows
-from vibrascope.operators.joins import broadcast_if_small
 from vibrascope.operators.lag import previous_value
 from vibrascope.operators.quantiles import exact_quantile_value
 from vibrascope.schemas import FEATURES
@@ -114,7 +113,7 @@ def run_totals_query(spark: SparkSession, folder: str) -> DataFrame:
 def windows_with_files(windows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Current windows with their ledger file name and condition; windows
     without a ledger row drop out."""
-    files = broadcast_if_small(ledger.select("file_id", "filename", "machine_condition"))
+    files = ledger.select("file_id", "filename", "machine_condition")
     return (current_windows(windows, ["label", "spectral_energy"])
             .select("window_id", "file_id", "window_index", "label", "spectral_energy")
             .join(files, "file_id")
@@ -153,7 +152,8 @@ def normal_energies(windows: DataFrame) -> DataFrame:
 
 def normal_energy_p95_value(windows: DataFrame) -> float | None:
     """Exact, linearly interpolated 95th percentile of normal energies."""
-    return exact_quantile_value(normal_energies(windows), "spectral_energy", 0.95)
+    energies = materialize(normal_energies(windows).select("spectral_energy"))
+    return exact_quantile_value(energies, "spectral_energy", 0.95)
 
 
 def normal_energy_p95(spark: SparkSession, windows: DataFrame) -> DataFrame:
@@ -198,8 +198,7 @@ def high_energy_normal_windows(windows: DataFrame, ledger: DataFrame,
                                limit: int = 20) -> DataFrame:
     """The ``limit`` highest-energy normal windows above the normal 95th
     percentile that have a ledger row; ties go to the smaller window id."""
-    files = broadcast_if_small(ledger.select("file_id", "filename"))
-    return (above_threshold(windows).join(files, "file_id")
+    return (above_threshold(windows).join(ledger.select("file_id", "filename"), "file_id")
             .orderBy(F.desc("spectral_energy"), "window_id").limit(limit)
             .select("window_id", "filename", "window_index", "spectral_energy"))
 

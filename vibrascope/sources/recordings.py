@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vibrascope.functions.labels import base_name
-from vibrascope.operators.joins import BROADCAST_MAX_ROWS
 from vibrascope.sources.matfile import choose_channel, decode
 
 LISTING_COLUMNS = ["path", "modification_time", "length"]
@@ -44,6 +43,8 @@ CHANNEL_SCHEMA = T.StructType([
     T.StructField("error", T.StringType()),
 ])
 
+# File paths of up to this many bytes in all are broadcast to the content.
+MAX_BROADCAST_BYTES = 64 << 20
 # Output batches of decoded samples are cut at about this many values.
 MAX_VALUES_PER_BATCH = 4_000_000
 
@@ -76,6 +77,26 @@ def read_recording_folder(spark: SparkSession, folder: str,
     return rows.unionByName(empty).select(*cols)
 
 
+def open_recordings(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+    """Content of the listed ``files`` under ``folder`` (path, filename, content).
+
+    Spark drops the other files from its file index when it plans the read, so
+    they are never opened. The filter names the wanted files or the others,
+    whichever are fewer: at most half of what the file index itself holds.
+    """
+    source = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    uri = F.col("_metadata.file_path")
+    listed = source.select("path", uri.alias("uri"))
+    wanted, others = (listed.join(files, "path", how) for how in ("left_semi", "left_anti"))
+    few_others = others.count() < wanted.count()
+    named = uri.isin([r.uri for r in (others if few_others else wanted).select("uri").collect()])
+    found = source.where(~named if few_others else named).select(
+        "path", base_name(F.col("path")).alias("filename"), "content")
+    empty = files.where(F.col("length") == 0).select(
+        "path", "filename", F.lit(b"").cast("binary").alias("content"))
+    return found.unionByName(empty)
+
+
 def is_recording_path(path):
     """A '.mat' path (case-sensitive) with no component starting '.' or '_'."""
     return path.endswith(".mat") & ~path.rlike(r"(^|/)[._]")
@@ -94,7 +115,7 @@ def recording_files(listing: DataFrame) -> DataFrame:
 
 
 def with_content(files: DataFrame, recordings: DataFrame,
-                 max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                 max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """The chosen files joined to their content (path, filename, content).
 
     The content side is never shuffled while either the chosen paths or the
@@ -103,11 +124,14 @@ def with_content(files: DataFrame, recordings: DataFrame,
     which only listing columns were shuffled to find). Only when both are
     large is the content joined by shuffle.
     """
+    def fits(paths: DataFrame) -> bool:
+        return (paths.agg(F.sum(F.octet_length("path"))).first()[0] or 0) <= max_broadcast_bytes
+
     chosen = files.select("path", "filename")
-    if chosen.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if fits(chosen):
         return recordings.select("path", "content").join(F.broadcast(chosen), "path")
     others = recordings.select("path").join(chosen, "path", "left_anti")
-    if others.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+    if fits(others):
         return (recordings.select("path", "content")
                 .join(F.broadcast(others), "path", "left_anti")
                 .select("path", base_name(F.col("path")).alias("filename"), "content"))
