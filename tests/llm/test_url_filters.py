@@ -34,6 +34,15 @@ def test_templates_learn_from_ruled_urls(spark):
     assert {got[i].verdict for i in range(120, 140)} == {"block"} and {got[i].verdict for i in range(340, 360)} == {"allow"}
 
 
+def test_mostly_blocked_examples_do_not_block_the_rest(spark):
+    """Only templates with blocked examples are blocked, however many of all examples are."""
+    urls = [f"http://a.net/{lang}/{i}" for lang in ("es", "fr") for i in range(40)] + [f"http://a.net/{lang}/{i}" for lang in ("en", "de") for i in range(60)]
+    urls += [f"http://new.org/{lang}/{i}" for lang in ("en", "es") for i in range(30)] + ["http://one.net/fr/1", "http://one.net/en/1"]
+    got = judged(spark, urls)
+    assert {r.path[:4] for r in got.values() if r.verdict == "block"} == {"/es/", "/fr/"}
+    assert all(r.rule for r in got.values() if r.verdict == "block")
+
+
 def test_odd_tables(spark):
     assert judge_urls(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = spark.createDataFrame([(1, "http://a.net/fr/", "x"), (1, "http://a.net/fr/", "y"), (None, None, "z")], SCHEMA + ", host string")

@@ -4,8 +4,8 @@ Every host's paths form a tree. Segments that vary too much to mean something
 become wildcards, and sibling branches whose labels do not differ beyond chance
 share one template. The URLs that a rule decides are the labelled examples: a URL
 without a rule is blocked if the smoothed share of blocked examples in its
-template is high. Templates without examples lean on their host, and hosts
-without examples on the whole table.
+template is high. Templates without examples lean on their host if rules decide
+nearly all of it, and are allowed otherwise.
 """
 
 from __future__ import annotations
@@ -33,8 +33,10 @@ DEPTH = 3
 LEAST_SHARE = 0.02
 # Branches whose blocked share is within this many standard errors of their parent's are merged.
 STANDARD_ERRORS = 2.0
-# Examples that the level above counts for.
+# Allowed examples that every template is taken to have, so that only blocked ones can block it.
 PRIOR = 4.0
+# A template without examples is merged with the rest of its host only if this share of the host's URLs are examples.
+KNOWN_SHARE = 0.8
 BLOCK_FROM = 0.5
 
 
@@ -71,19 +73,17 @@ def _templates(urls: DataFrame) -> DataFrame:
     return urls.drop("parts")
 
 
-def _blocked_shares(labelled: DataFrame) -> DataFrame:
-    """Smoothed share of blocked examples of every (host, template)."""
-    counts = labelled.groupBy("host", "template").agg(
-        F.count("blocked").alias("n"), F.coalesce(F.sum(F.col("blocked").cast("int")), F.lit(0)).alias("bad"))
-    hosts = counts.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
-    total = hosts.agg(F.sum("host_n"), F.sum("host_bad")).first()
-    overall = total[1] / total[0] if total[0] else 0.0
-    host_share = (F.col("host_bad") + PRIOR * overall) / (F.col("host_n") + PRIOR)
-    own_share = (F.col("bad") + PRIOR * F.col("host_share")) / (F.col("n") + PRIOR)
-    error = F.sqrt(F.col("host_share") * (1 - F.col("host_share")) / F.greatest("n", F.lit(1)))
-    similar = F.abs(F.col("bad") / F.greatest("n", F.lit(1)) - F.col("host_share")) <= STANDARD_ERRORS * error
-    return counts.join(hosts.withColumn("host_share", host_share), "host").select(
-        "host", "template", F.when((F.col("n") == 0) | similar, F.col("host_share")).otherwise(own_share).alias("share"))
+def _blocked_shares(urls: DataFrame) -> DataFrame:
+    """Smoothed share of blocked examples of every (host, template), 0 without any evidence."""
+    counts = urls.groupBy("host", "template").agg(
+        F.count("*").alias("urls"), F.count("blocked").alias("n"), F.coalesce(F.sum(F.col("blocked").cast("int")), F.lit(0)).alias("bad"))
+    hosts = counts.groupBy("host").agg(F.sum("urls").alias("host_urls"), F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
+    host_share = F.col("host_bad") / F.greatest("host_n", F.lit(1))
+    error = F.sqrt(host_share * (1 - host_share) / F.greatest("n", F.lit(1)))
+    similar = F.abs(F.col("bad") / F.greatest("n", F.lit(1)) - host_share) <= STANDARD_ERRORS * error
+    merged = F.when(F.col("n") > 0, similar).otherwise(F.col("host_n") >= KNOWN_SHARE * F.col("host_urls"))
+    return counts.join(hosts, "host").select("host", "template", F.when(merged, F.col("host_bad") / (F.col("host_n") + PRIOR)).otherwise(
+        F.col("bad") / (F.col("n") + PRIOR)).alias("share"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = PAGE_RULES) -> DataFrame:
