@@ -1,12 +1,12 @@
 from __future__ import annotations
 
-from vibrascope.llm.url_filters import judge_urls
+from vibrascope.llm.url_filters import PAGE_RULES, judge_urls
 
 SCHEMA = "page_id long, url string"
 
 
-def judged(spark, urls):
-    return {r.page_id: r for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), SCHEMA)).collect()}
+def judged(spark, urls, rules=PAGE_RULES):
+    return {r.page_id: r for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), SCHEMA), rules).collect()}
 
 
 def test_parts_and_rules(spark):
@@ -43,6 +43,14 @@ def test_mostly_blocked_examples_do_not_block_the_rest(spark):
     assert all(r.rule for r in got.values() if r.verdict == "block")
 
 
+def test_similar_siblings_share_their_examples(spark):
+    """Two examples are too few to block a branch, those of six similar branches are enough."""
+    rules = [("a.com", "/docs/", "allow"), ("a.com", "/shop/help/1", "allow")] + [("a.com", f"/shop/{x}/1", "block") for x in "abcdef"]
+    urls = [f"http://a.com/docs/{i}" for i in range(100)] + [f"http://a.com/shop/help/{i}" for i in (*range(10, 20), 2)]
+    got = judged(spark, urls + [f"http://a.com/shop/{x}/{i}" for x in "abcdef" for i in (10, 11, 2)], rules)
+    assert {r.path: r.verdict for r in got.values() if not r.rule} == {"/shop/help/2": "allow"} | {f"/shop/{x}/2": "block" for x in "abcdef"}
+
+
 def test_odd_tables(spark):
     assert judge_urls(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = spark.createDataFrame([(1, "http://a.net/fr/", "x"), (1, "http://a.net/fr/", "y"), (None, None, "z")], SCHEMA + ", host string")

@@ -1,17 +1,20 @@
 """Judge URLs by listed rules, and the rest by templates learned from them.
 
 Every host's paths form a tree. Segments that vary too much to mean something
-become wildcards, and sibling branches whose labels do not differ beyond chance
-share one template. The URLs that a rule decides are the labelled examples: a URL
-without a rule is blocked if the smoothed share of blocked examples in its
-template is high. Templates without examples lean on their host if rules decide
-nearly all of it, and are allowed otherwise.
+become wildcards. The URLs that a rule decides are the labelled examples. Sibling
+branches whose blocked shares do not differ beyond chance are merged and pool their
+examples, level by level up to the host. A URL without a rule is blocked if the
+smoothed share of blocked examples in its merged branch is high. Branches without
+examples join their siblings if rules decide nearly all of those the same way, and
+are allowed otherwise.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,11 +34,11 @@ PAGE_RULES = [
 DEPTH = 3
 # A segment name stays in the template if this share of its parent's URLs has it.
 LEAST_SHARE = 0.02
-# Branches whose blocked share is within this many standard errors of their parent's are merged.
+# Sibling branches whose blocked shares are within this many standard errors are merged.
 STANDARD_ERRORS = 2.0
 # Allowed examples that every template is taken to have, so that only blocked ones can block it.
 PRIOR = 4.0
-# A template without examples is merged with the rest of its host only if this share of the host's URLs are examples.
+# A branch without examples is merged with its siblings only if they agree and this share of all their URLs are examples.
 KNOWN_SHARE = 0.8
 BLOCK_FROM = 0.5
 
@@ -73,17 +76,54 @@ def _templates(urls: DataFrame) -> DataFrame:
     return urls.drop("parts")
 
 
+def pool_siblings(branches: list[dict]) -> Iterator[dict]:
+    """Pool the examples of sibling branches (name, urls, n examples, bad ones) that do not differ beyond chance.
+
+    Yields name, the n and bad of its pool, and apart: whether the branch differs
+    from a sibling. If not, it can be pooled further with what lies beside its parent.
+    """
+    pools = [(x["n"], x["bad"], [x["name"]]) for x in sorted(branches, key=lambda x: (x["bad"] / max(x["n"], 1), x["name"])) if x["n"]]
+
+    def gap(i: int) -> float:
+        """Difference of two neighbouring pools in standard errors."""
+        (n, bad, _), (m, worse, _) = pools[i:i + 2]
+        share = (bad + worse) / (n + m)
+        return (worse / m - bad / n) / math.sqrt(share * (1 - share) * (1 / n + 1 / m)) if 0 < share < 1 else 0.0
+
+    while len(pools) > 1 and gap(nearest := min(range(len(pools) - 1), key=gap)) <= STANDARD_ERRORS:
+        pools[nearest:nearest + 2] = [tuple(a + b for a, b in zip(*pools[nearest:nearest + 2]))]
+    for n, bad, names in pools:
+        yield from ({"name": name, "n": n, "bad": bad, "apart": len(pools) > 1} for name in names)
+    known = len(pools) == 1 and pools[0][0] >= KNOWN_SHARE * sum(x["urls"] for x in branches)
+    n, bad = pools[0][:2] if known else (0, 0)
+    yield from ({"name": x["name"], "n": n, "bad": bad, "apart": bool(pools) and not known} for x in branches if not x["n"])
+
+
 def _blocked_shares(urls: DataFrame) -> DataFrame:
     """Smoothed share of blocked examples of every (host, template), 0 without any evidence."""
     counts = urls.groupBy("host", "template").agg(
         F.count("*").alias("urls"), F.count("blocked").alias("n"), F.coalesce(F.sum(F.col("blocked").cast("int")), F.lit(0)).alias("bad"))
-    hosts = counts.groupBy("host").agg(F.sum("urls").alias("host_urls"), F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
-    host_share = F.col("host_bad") / F.greatest("host_n", F.lit(1))
-    error = F.sqrt(host_share * (1 - host_share) / F.greatest("n", F.lit(1)))
-    similar = F.abs(F.col("bad") / F.greatest("n", F.lit(1)) - host_share) <= STANDARD_ERRORS * error
-    merged = F.when(F.col("n") > 0, similar).otherwise(F.col("host_n") >= KNOWN_SHARE * F.col("host_urls"))
-    return counts.join(hosts, "host").select("host", "template", F.when(merged, F.col("host_bad") / (F.col("host_n") + PRIOR)).otherwise(
-        F.col("bad") / (F.col("n") + PRIOR)).alias("share"))
+    # Every branch that a template lies in, from the host down; the last, without a name, is where its paths end.
+    parts = F.split("template", "/")
+    branches = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda i: F.struct(
+        F.array_join(F.slice(parts, 1, i), "/").alias("parent"), F.coalesce(F.concat(F.lit("/"), F.get(parts, i)), F.lit("")).alias("name")))
+    lies_in = materialize(counts.select("*", F.posexplode(branches).alias("level", "branch")).select("*", "branch.*").drop("branch"))
+    # A parent has few branches, as each name needs LEAST_SHARE of its URLs.
+    families = lies_in.groupBy("host", "parent", "name").agg(*(F.sum(x).alias(x) for x in ("urls", "n", "bad"))).groupBy("host", "parent").agg(
+        F.collect_list(F.struct("name", "urls", "n", "bad")).alias("branches"))
+
+    def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("host", pa.string()), ("parent", pa.string()), ("name", pa.string()), ("n", pa.int64()), ("bad", pa.int64()),
+                            ("apart", pa.bool_())])
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist([{"host": row["host"], "parent": row["parent"], **branch} for row in batch.to_pylist()
+                                              for branch in pool_siblings(row["branches"])], schema)
+
+    pooled = families.mapInArrow(pool, "host string, parent string, name string, n long, bad long, apart boolean")
+    # What counts is the lowest branch that differs from its siblings, or else the whole host.
+    rank = F.when(F.col("apart"), F.col("level")).otherwise(F.when(F.col("level") == 0, -1))
+    return lies_in.select("host", "template", "level", "parent", "name").join(pooled, ["host", "parent", "name"]).groupBy("host", "template").agg(
+        F.max_by(F.col("bad") / (F.col("n") + PRIOR), rank).alias("share"))
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = PAGE_RULES) -> DataFrame:
