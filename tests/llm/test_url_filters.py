@@ -51,6 +51,14 @@ def test_similar_siblings_share_their_examples(spark):
     assert {r.path: r.verdict for r in got.values() if not r.rule} == {"/shop/help/2": "allow"} | {f"/shop/{x}/2": "block" for x in "abcdef"}
 
 
+def test_branches_that_differ_far_down(spark):
+    rules = [("a.com", "/a/b/c/d/bad/1", "block"), ("a.com", "/a/b/c/d/good/1", "allow")]
+    urls = [f"http://a.com/a/b/c/d/{x}/{i}" for x, n in (("bad", 20), ("good", 60)) for i in (*range(100, 100 + n), 2)]
+    got = judged(spark, urls, rules)
+    assert {r.path: (r.verdict, r.template) for r in got.values() if not r.rule} == {
+        f"/a/b/c/d/{x}/2": (verdict, f"/a/b/c/d/{x}/*") for x, verdict in (("bad", "block"), ("good", "allow"))}
+
+
 def test_odd_tables(spark):
     assert judge_urls(spark.createDataFrame([], SCHEMA)).count() == 0
     rows = spark.createDataFrame([(1, "http://a.net/fr/", "x"), (1, "http://a.net/fr/", "y"), (None, None, "z")], SCHEMA + ", host string")

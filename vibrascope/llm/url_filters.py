@@ -30,8 +30,6 @@ PAGE_RULES = [
     ("net", "/fr/", "block"),
 ]
 
-# Path segments that templates look at; the rest of a longer path is one wildcard.
-DEPTH = 3
 # A segment name stays in the template if this share of its parent's URLs has it.
 LEAST_SHARE = 0.02
 # Sibling branches whose blocked shares are within this many standard errors are merged.
@@ -63,16 +61,27 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
 def _templates(urls: DataFrame) -> DataFrame:
     """Add template: the URL's path with variable segments as ``*``."""
     urls = urls.withColumn("parts", F.split(F.regexp_replace("path", "^/", ""), "/")).withColumn("template", F.lit(""))
-    for depth in range(DEPTH):
-        part = F.coalesce(F.get("parts", F.lit(depth)), F.lit(""))
-        names = urls.select("host", "template", part.alias("part")).groupBy("host", "template", "part").count()
+    # Numbers, names that are rare and names seen once are values, not structure.
+    repeated = urls.select("host", F.posexplode("parts").alias("depth", "part")).where(~F.col("part").rlike("[0-9]")).groupBy(
+        "host", "depth", "part").count().where("count > 1")
+    deepest = repeated.agg(F.max("depth")).first()[0]
+    levels = 0 if deepest is None else deepest + 1
+    ended = []
+    for depth in range(levels):
+        urls = urls.withColumn("part", F.get("parts", F.lit(depth)))
+        names = urls.groupBy("host", "template", "part").count()
         totals = names.groupBy("host", "template").agg(F.sum("count").alias("total"))
-        # Numbers, names that are rare and names seen once are values, not structure.
         named = names.join(totals, ["host", "template"]).where(
             (F.col("count") > 1) & (F.col("count") >= F.col("total") * LEAST_SHARE) & ~F.col("part").rlike("[0-9]")).select(
             "host", "template", "part", F.col("part").alias("name"))
-        urls = urls.withColumn("part", part).join(named, ["host", "template", "part"], "left").withColumn(
-            "template", F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*")))).drop("part", "name")
+        urls = materialize(urls.join(named, ["host", "template", "part"], "left").withColumn(
+            "template", F.concat("template", F.lit("/"), F.coalesce("name", F.lit("*")))).drop("part", "name"))
+        ended.append(urls.where(F.size("parts") == depth + 1))
+        urls = urls.where(F.size("parts") > depth + 1)
+    # No name is left below the deepest repeated one.
+    urls = urls.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), F.size("parts") - levels)))
+    for part in ended:
+        urls = urls.unionByName(part)
     return urls.drop("parts")
 
 
@@ -136,7 +145,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = PAGE_RU
     host, path = split_url(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     urls = materialize(urls.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)))
-    urls = materialize(_templates(urls))
+    urls = _templates(urls)
     shares = _blocked_shares(urls.select("host", "template", (F.col("found.verdict") == "block").alias("blocked")))
     learned = F.when(F.col("share") >= BLOCK_FROM, "block").otherwise("allow")
     return urls.join(shares, ["host", "template"]).select(
