@@ -3,8 +3,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
-
-from vibrascope.llm.line_dedup import keep_bitmaps, without_shared_lines
+from vibrascope.llm.line_dedup import _cut_lines, _dropped_lines, keep_bitmaps, without_shared_lines
 
 SCHEMA = "doc_id long, text string"
 
@@ -54,6 +53,24 @@ def test_common_line_cut_by_ranges(spark):
     assert {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in got} == brute_force(rows)
 
 
+def test_shared_lines_cut_after_lines_that_fill_partitions(spark):
+    """Even lines fill five partitions each; the odd line after each is cut at the next border."""
+    parts = []
+    for line in range(0, 12, 2):
+        parts += [[(line, doc, 0)] for doc in range(20, 15, -1)]
+        parts += [[(line, 15, 0), (line + 1, 9, 1), (line + 1, 8, 1)], [(line + 1, 7, 1), (line + 1, 6, 1)]]
+    ordered = spark.createDataFrame(spark.sparkContext.parallelize(parts, len(parts)).flatMap(list), "line long, doc_id long, place int")
+    # As on a large table, whose partitions are too big to be read back as one.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        cut = _cut_lines(ordered, 3)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert cut == {line: 9 if line % 2 else 20 for line in range(12)}
+    dropped = sorted(tuple(row) for row in _dropped_lines(ordered, 3, cut).collect())
+    assert dropped == sorted(6 * ([(doc, 0) for doc in range(15, 20)] + [(doc, 1) for doc in (6, 7, 8)]))
+
+
 def test_other_columns_stay_and_odd_rows_pass(spark):
     rows = [(i, "a line that three documents have", "x", 5) for i in (1, 2, 2, 3)] + [(None, "a line that three documents have", "y", 6)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, keep string, n_lines int")

@@ -50,7 +50,8 @@ def _cut_lines(ordered: DataFrame, min_documents: int) -> dict[int, int | None]:
     """Lines that lie in several partitions, with the document that keeps them
     (None if too few documents have them). There are fewer than partitions."""
     ends = ordered.groupBy(F.spark_partition_id()).agg(F.min("line").alias("low"), F.max("line").alias("high")).collect()
-    ends.sort(key=lambda row: row["low"])
+    # A line that fills whole partitions is the lowest of several; the one that goes on to another line is the last of them.
+    ends.sort(key=lambda row: (row["low"], row["high"]))
     cut = {b["low"] for a, b in zip(ends, ends[1:]) if a["high"] == b["low"]}
     if not cut:
         return {}
