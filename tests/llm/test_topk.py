@@ -34,6 +34,16 @@ def test_equals_brute_force(spark, monkeypatch, block):
     assert {tuple(r) for r in got.collect()} == brute_force(rows) and got.columns == ["query_id", "rank", "vec_id", "score"]
 
 
+def test_short_vectors_are_passed_over(spark, monkeypatch):
+    """Blocks of short vectors return nothing once the longest have given the best scores."""
+    monkeypatch.setattr(topk, "BLOCK_VECTORS", 50)
+    search, rows = topk._search, []
+    monkeypatch.setattr(topk, "_search", lambda *args: rows.append(search(*args)) or rows[-1])
+    vectors = quantize(spark.createDataFrame([(i, [100.0 if i < 50 else 1.0, i / 1000]) for i in range(400)], SCHEMA))
+    assert top_products(vectors, vectors.where("vec_id % 100 = 0")).count() == 40
+    assert [found.count() for found in rows] == [40, 0]
+
+
 def test_odd_tables(spark):
     vectors = quantize(spark.createDataFrame([(100, [1.0]), (100, [1.0]), (None, [1.0]), (3, [])], SCHEMA))
     assert top_products(vectors, vectors).count() == 0
