@@ -126,18 +126,19 @@ def new_windows_of(channels: DataFrame, keys: DataFrame, run_ts: dt.datetime,
 def run_load(recordings: DataFrame, tables: Tables, window_size: int = WINDOW_SIZE,
              stride: int = STRIDE, sampling_rate: int = SAMPLING_RATE_HZ,
              run_ts: dt.datetime | None = None, full_reload: bool = False,
-             open_files: Callable[[DataFrame], DataFrame] | None = None) -> LoadResult:
+             open_files: Callable[[DataFrame], DataFrame] | None = None, audit: bool = True) -> LoadResult:
     """Load recordings into the ledger and feature table.
 
     ``recordings`` is a table with content, or a listing without it; then
     ``open_files`` gives the content of the files to process, and only of those.
+    ``audit=False`` leaves out the audit, for a caller that has just made it.
     """
     check_window(window_size, stride)
     run_ts = run_ts or dt.datetime.now().replace(microsecond=0)
     tables.create()
     ledger0 = tables.stage(tables.ledger(), "ledger-before")
     windows0 = tables.windows()
-    audit = [r.asDict() for r in integrity_audit(windows0, ledger0).collect()]
+    found = [r.asDict() for r in integrity_audit(windows0, ledger0).collect()] if audit else []
 
     files = recording_files(recordings)
     todo = files if full_reload else files.join(
@@ -177,7 +178,7 @@ def run_load(recordings: DataFrame, tables: Tables, window_size: int = WINDOW_SI
                              .select(*[f.name for f in LEDGER.fields]), "processed")
     channels.unpersist()
     tables.remove_staging(keep=("processed", "windows-new"))
-    return LoadResult(processed, audit, totals, new_windows)
+    return LoadResult(processed, found, totals, new_windows)
 
 
 def load_folder(spark: SparkSession, folder: str, tables: Tables,

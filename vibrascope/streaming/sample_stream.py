@@ -28,6 +28,7 @@ from vibrascope.operators.samples import ntz_micros
 from vibrascope.operators.segments import check_window
 from vibrascope.plans.recordings import SAMPLING_RATE_HZ, STRIDE, WINDOW_SIZE
 from vibrascope.schemas import FEATURES
+from vibrascope.sources.tables import stream_path
 from vibrascope.streaming.ingest import ANY_AGE
 
 SAMPLES_SCHEMA = T.StructType([
@@ -54,7 +55,7 @@ def samples_stream(spark: SparkSession, path: str,
                    files_per_batch: int = 100) -> DataFrame:
     """Samples of one Parquet file or a folder of them, of any age, read as a stream."""
     return (spark.readStream.schema(SAMPLES_SCHEMA).option("maxFileAge", ANY_AGE)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(path))
+            .option("maxFilesPerTrigger", files_per_batch).parquet(stream_path(path)))
 
 
 def _window_updater(window_size: int, sampling_rate: float):
