@@ -27,3 +27,8 @@ def with_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
 def without_ids(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` is not in ``ids``, those with a null key included."""
     return rows.join(_sent(ids), key, "left_anti")
+
+
+def with_columns_of(rows: DataFrame, other: DataFrame, key: str | list[str], how: str = "inner") -> DataFrame:
+    """``rows`` joined with ``other``, a materialised table of a few numbers a row with distinct keys."""
+    return rows.join(_sent(other), key, how)

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text is hashed in blocks of about this many bytes, so the working arrays stay
-# small. A longer text is one block of its own.
+# small. A longer text is one block of its own; shingle sets take it in pieces.
 BLOCK_BYTES = 1 << 20
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
@@ -78,9 +78,17 @@ def hash_words(texts: pa.Array, fold_case: bool = False) -> WordBlock:
     offsets = offsets[texts.offset:texts.offset + len(texts) + 1].astype(np.int64)
     buffer = texts.buffers()[2]
     data = np.frombuffer(buffer, np.uint8)[offsets[0]:offsets[-1]] if buffer else np.zeros(0, np.uint8)
-    offsets = offsets - offsets[0]
+    return _words_of(data, offsets - offsets[0], fold_case)
+
+
+def _in_word(data: np.ndarray) -> np.ndarray:
+    return (data != 32) & ((data - np.uint8(9)) > 4)
+
+
+def _words_of(data: np.ndarray, offsets: np.ndarray, fold_case: bool) -> WordBlock:
+    """The words of the texts that ``offsets`` cut the bytes ``data`` into."""
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = (data != 32) & ((data - np.uint8(9)) > 4)
+    inside[1:-1] = _in_word(data)
     border = np.zeros(len(data) + 1, dtype=bool)
     border[offsets] = True
     before, after = inside[:-1], inside[1:]
@@ -123,3 +131,35 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, int]]:
         held += int(size)
     if low < len(sizes):
         yield low, len(sizes)
+
+
+def _long_shingles(data: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Shingle hashes of one long text, by pieces that overlap by ``size`` - 1 words."""
+    low, length = 0, BLOCK_BYTES
+    while low + length < len(data):
+        gaps = np.flatnonzero(~_in_word(data[low:low + length]))
+        high = low + int(gaps[-1]) if len(gaps) else low
+        words = _words_of(data[low:high], np.array([0, high - low]), fold_case=True)
+        if len(words.start) < 2 * size:  # very long words
+            length *= 2
+            continue
+        yield window_hashes(words, size)[0]
+        low += int(words.start[len(words.start) - size + 1]) if size > 1 else high - low
+        length = BLOCK_BYTES
+    words = _words_of(data[low:], np.array([0, len(data) - low]), fold_case=True)
+    yield (window_hashes if low else shingle_hashes)(words, size)[0]
+
+
+def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
+    """The distinct shingle hashes of every text in ascending order, A-Z taken as a-z.
+
+    A null, or a text without words, has none; one of fewer than ``size`` words has
+    one. Texts of any length take about 30 bytes of memory a word.
+    """
+    for low, high in text_blocks(texts):
+        if high - low == 1 and texts[low].is_valid and len(texts[low].as_buffer()) > 2 * BLOCK_BYTES:
+            yield np.unique(np.concatenate(list(_long_shingles(np.frombuffer(texts[low].as_buffer(), np.uint8), size))))
+            continue
+        hashes, first = shingle_hashes(hash_words(texts[low:high], fold_case=True), size)
+        for i in range(high - low):
+            yield np.unique(hashes[first[i]:first[i + 1]])
