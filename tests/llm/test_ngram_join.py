@@ -74,3 +74,23 @@ def test_odd_tables(spark):
     rows = [(1, "a b c d e f"), (1, "a b c d e f"), (None, "a b c d e f"), (2, "a b c d e f")]
     more = spark.createDataFrame(rows, SCHEMA).withColumn("component", F.lit("x")).withColumn("key", F.lit(0))
     assert sorted(map(tuple, near_duplicate_components(more).collect())) == [(1, 2, 1), (1, 2, 1), (2, 2, 1)]
+
+
+def test_similar_but_unlinked_documents_are_not_paired(spark):
+    """2,000 texts that share half of their words, none linked: the second pass joins no pairs of them."""
+    rng = random.Random(6)
+    common = random_text(rng, 50)
+    rows = [(doc, common + random_text(rng, 20)) for doc in range(2000)]
+    joined = []
+    original = ngram_join._open_pairs
+
+    def counted(*args):
+        pairs = original(*args)
+        joined.append(pairs.count())
+        return pairs
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ngram_join, "_open_pairs", counted)
+        result = near_duplicate_components(spark.createDataFrame(rows, SCHEMA))
+        assert result.where("doc_id <> component_id").count() == 0
+    assert joined[0] < 20 * len(rows)

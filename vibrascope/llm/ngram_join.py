@@ -11,15 +11,15 @@ set in that order, which every linked partner must share:
   list of each shingle is scanned.
 
 The set size at which one index gives way to the other is the one with the lowest
-estimated cost over the whole corpus. In a first pass each list links its members
-to one leader only, so that thousands of near copies cost thousands of
-comparisons, not millions. A second pass compares the members of a list that are
-still in different components, so no link between components is lost.
-
-Pairs that the index finds are sieved before their whole sets are fetched. The
-sieve of a set holds how many shingles fall in each of some hash ranges. The
-smaller counts of two sieves add up to at least the size of the intersection, so
-a pair whose sum is too small cannot be linked.
+estimated cost over the whole corpus. In a first pass each list connects its members
+with one leader only, so that thousands of near copies cost thousands of comparisons,
+not millions. A second pass connects members of a list that are still in different
+groups.
+
+The index only finds candidates. They are connected if their sieves allow a link: a
+sieve holds how many shingles fall in each of some hash ranges, and the smaller counts
+of two sieves add up to at least the size of the intersection. Documents connected in
+this way, directly or through others, are then compared on their whole sets.
 """
 
 from __future__ import annotations
@@ -32,18 +32,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vibrascope.llm.components import connected_components
-from vibrascope.llm.tables import read_table, with_ids, without_ids
-from vibrascope.llm.words import hash_words, mix, shingle_hashes, text_blocks
+from vibrascope.llm.set_links import set_components, shingle_rows
+from vibrascope.llm.slot_counts import slot_counts, slots
+from vibrascope.llm.tables import read_table, with_columns_of, with_ids, without_ids
+from vibrascope.llm.words import mix, shingle_sets
 from vibrascope.session import materialize
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
 
-# Shingle frequencies are counted in this many slots. They only decide the order
-# of shingles and the cost estimate, so slots that several shingles share make
-# the join slower, never wrong.
-FREQUENCY_SLOTS = 1 << 20
-_SLICES = 64
 # Sets above this size are never cheaper to find through pairs of shingles.
 MOST_SMALL = 64
 # A set's sieve has a range for about this many shingles, and a least number of ranges.
@@ -57,39 +54,6 @@ SLICE_ROWS = 1000
 BatchMap = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - FREQUENCY_SLOTS.bit_length() + 1)).astype(np.int64)
-
-
-def _shingle_frequencies(docs: DataFrame, size: int) -> np.ndarray:
-    """How often the shingles of each slot occur in the corpus (8 MB)."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(FREQUENCY_SLOTS, dtype=np.int64)
-        for batch in batches:
-            texts = batch.column(0)
-            for low, high in text_blocks(texts):
-                hashes, _ = shingle_hashes(hash_words(texts[low:high], fold_case=True), size)
-                total += np.bincount(_slots(hashes), minlength=FREQUENCY_SLOTS)
-        yield pa.record_batch([pa.array(range(_SLICES), pa.int32()), pa.array(
-            [part.tobytes() for part in np.split(total, _SLICES)], pa.binary())], ["slice", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                total[part] = total.get(part, 0) + np.frombuffer(counts.as_buffer(), np.int64)
-        yield pa.record_batch([pa.array(total, pa.int32()), pa.array(
-            [counts.tobytes() for counts in total.values()], pa.binary())], ["slice", "counts"])
-
-    schema = "slice int, counts binary"
-    parts = docs.select("text").mapInArrow(count, schema).repartition(_SLICES, "slice").mapInArrow(add, schema)
-    out = np.zeros((_SLICES, FREQUENCY_SLOTS // _SLICES), dtype=np.int64)
-    for row in parts.collect():
-        out[row["slice"]] = np.frombuffer(row["counts"], np.int64)
-    return out.reshape(-1)
-
-
 def _head_size(n: int, percent: int, shared: int) -> int:
     """How many shingles, rarest first, hold ``shared`` common ones with any linked set."""
     return min(n, n - (n * percent + 99) // 100 + shared)
@@ -108,25 +72,21 @@ def _most_common(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def _shingle_heads(size: int, percent: int, frequencies) -> BatchMap:
-    """From (doc_id, text) to each document's set size, set fingerprint, head of its set and sieve."""
+    """From (doc_id, text) to each document's set size, head of its set, fingerprint (two marks) and sieve."""
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = frequencies.value
         for batch in batches:
-            texts = batch.column(1)
             sizes, marks, found, sieves = [], [], [], []
-            for low, high in text_blocks(texts):
-                hashes, first = shingle_hashes(hash_words(texts[low:high], fold_case=True), size)
-                for i in range(high - low):
-                    own = np.unique(hashes[first[i]:first[i + 1]])
-                    order = np.argsort(counts[_slots(own)], kind="stable")
-                    sizes.append(len(own))
-                    marks.append(np.array([mix(own).sum(), mix(own * own).sum()], np.uint64).tobytes())
-                    found.append(own[order[:_head_size(len(own), percent, 2)]].tobytes())
-                    sieves.append(_sieve(own).tobytes())
-            yield pa.record_batch(
-                [batch.column(0), pa.array(sizes, pa.int64()), *(pa.array(x, pa.binary()) for x in (marks, found, sieves))],
-                ["doc_id", "n_shingles", "fingerprint", "head", "sieve"])
+            for own in shingle_sets(batch.column(1), size):
+                order = np.argsort(counts[slots(own)], kind="stable")
+                sizes.append(len(own))
+                marks.append([mix(own).sum(), mix(own * own).sum()])
+                found.append(own[order[:_head_size(len(own), percent, 2)]].tobytes())
+                sieves.append(_sieve(own).tobytes())
+            a, b = np.array(marks, np.uint64).reshape(-1, 2).view(np.int64).T
+            yield pa.record_batch([batch.column(0), pa.array(sizes, pa.int64()), pa.array(found, pa.binary()), pa.array(a), pa.array(b),
+                                   pa.array(sieves, pa.binary())], ["doc_id", "n_shingles", "head", "mark_a", "mark_b", "sieve"])
 
     return heads
 
@@ -142,7 +102,7 @@ def _small_limit(heads: DataFrame, percent: int, frequencies) -> int:
         for batch in batches:
             for n, head in zip(batch.column(0).to_pylist(), batch.column(1)):
                 keys = np.frombuffer(head.as_buffer(), np.uint64)[:_head_size(n, percent, 1)]
-                cost[n, 0] += len(keys) + np.maximum(counts[_slots(keys)] - expected, 0).sum()
+                cost[n, 0] += len(keys) + np.maximum(counts[slots(keys)] - expected, 0).sum()
                 pairs = _head_size(n, percent, 2)
                 cost[n, 1] += pairs * (pairs - 1) / 2
         yield pa.record_batch([pa.array(range(MOST_SMALL + 1), pa.int64()), pa.array(cost[:, 0]), pa.array(cost[:, 1])],
@@ -167,7 +127,7 @@ def _index_entries(heads: BatchMap, percent: int, small: int, frequencies) -> Ba
         counts = frequencies.value
         for batch in (large.slice(low, SLICE_ROWS) for large in heads(batches) for low in range(0, len(large), SLICE_ROWS)):
             keys, lengths, places = [], [], []
-            for n, head in zip(batch.column(1).to_pylist(), batch.column(3)):
+            for n, head in zip(batch.column(1).to_pylist(), batch.column(2)):
                 own, found, at = np.frombuffer(head.as_buffer(), np.uint64), [], []
                 if n <= small and len(own) > 1:
                     i, j = np.triu_indices(len(own), 1)
@@ -184,7 +144,7 @@ def _index_entries(heads: BatchMap, percent: int, small: int, frequencies) -> Ba
                 continue
             key = np.concatenate(keys)
             row = np.repeat(np.arange(len(lengths)), lengths)
-            parts = (counts[_slots(key)] - counts.mean()) // LIST_ROWS + 1
+            parts = (counts[slots(key)] - counts.mean()) // LIST_ROWS + 1
             parts = np.maximum(parts, 1).astype(np.int64)
             doc = batch.column(0).to_numpy()[row]
             part = (mix(doc.astype(np.uint64)) % parts.astype(np.uint64)).astype(np.int32)
@@ -227,9 +187,8 @@ def _leader_pairs(shared: DataFrame, percent: int) -> DataFrame:
 
 
 def _open_pairs(shared: DataFrame, component: DataFrame, percent: int) -> DataFrame:
-    """Members of one list that are in different components. Most lists lie in one
-    component; else all members outside the list's largest component are compared
-    with the others."""
+    """Members of one list that are in different groups. Lists of near copies lie in one;
+    else all members outside the list's largest group meet the others."""
     rows = shared.select("key", "doc_id", "spot").join(
         component.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
@@ -242,13 +201,10 @@ def _open_pairs(shared: DataFrame, component: DataFrame, percent: int) -> DataFr
                   & _may_link("a", "b", percent)).select(F.col("a.doc_id"), F.col("b.doc_id").alias("other"))
 
 
-def _first_copies(pairs: DataFrame, copies: DataFrame) -> DataFrame:
-    """The distinct pairs (a, b), a < b, of different sets. Copies have equal sets, so
-    the first of them stands for all."""
-    first = copies.select("doc_id", "first_copy")
-    pairs = pairs.distinct().join(first, "doc_id").select("other", F.col("first_copy").alias("a")).join(
-        first.withColumnRenamed("doc_id", "other"), "other").select("a", F.col("first_copy").alias("b"))
-    return pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+def _distinct(pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b), a < b, each once."""
+    one, two = pairs.columns
+    return pairs.where(F.col(one) != F.col(two)).select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b")).distinct()
 
 
 def _ids_of(pairs: DataFrame) -> DataFrame:
@@ -256,7 +212,8 @@ def _ids_of(pairs: DataFrame) -> DataFrame:
 
 
 def _sieved(sieves: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) without those that their sieves rule out."""
+    """The distinct pairs (a, b) without those that their sieves rule out."""
+    pairs = materialize(_distinct(pairs))
 
     def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -272,28 +229,6 @@ def _sieved(sieves: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
         possible, "a long, b long").distinct()
 
 
-def _linked(docs: DataFrame, sieves: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose similarity reaches the threshold, computed from the whole sets."""
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(1)
-            for low, high in text_blocks(texts):
-                hashes, first = shingle_hashes(hash_words(texts[low:high], fold_case=True), size)
-                own = [np.unique(hashes[first[i]:first[i + 1]]).view(np.int64) for i in range(high - low)]
-                offsets = np.concatenate(([0], np.cumsum([len(x) for x in own]))).astype(np.int32)
-                yield pa.record_batch([batch.column(0)[low:high], pa.ListArray.from_arrays(offsets, np.concatenate(own))],
-                                      ["doc_id", "shingles"])
-
-    pairs = materialize(_sieved(sieves, pairs, percent))
-    found = with_ids(docs.select("doc_id", "text"), _ids_of(pairs), "doc_id").mapInArrow(sets, "doc_id long, shingles array<long>")
-    common = F.size(F.array_intersect("x.shingles", "y.shingles"))
-    return (pairs.join(found.alias("x"), F.col("a") == F.col("x.doc_id"))
-            .join(found.alias("y"), F.col("b") == F.col("y.doc_id"))
-            .where(common * (100 + percent) >= (F.size("x.shingles") + F.size("y.shingles")) * percent)
-            .select("a", "b"))
-
-
 def near_duplicate_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                               percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Group documents that are linked, directly or through others.
@@ -306,31 +241,34 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = SHINGLE_WORD
     has one shingle. Rows that repeat a doc_id count as one document.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
-    frequencies = docs.sparkSession.sparkContext.broadcast(_shingle_frequencies(docs, shingle_words))
+    frequencies = docs.sparkSession.sparkContext.broadcast(
+        slot_counts(docs.select("text"), lambda batch: iter(
+            [np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column(0), shingle_words)])])))
     heads = _shingle_heads(shingle_words, percent, frequencies)
     # Heads take a third of the text's size, so those of larger sets are computed again when they are indexed.
-    sizes = docs.mapInArrow(heads, "doc_id long, n_shingles long, fingerprint binary, head binary, sieve binary")
+    sizes = docs.mapInArrow(heads, "doc_id long, n_shingles long, head binary, mark_a long, mark_b long, sieve binary")
     sizes = materialize(sizes.withColumn("head", F.when(F.col("n_shingles") <= MOST_SMALL, F.col("head"))))
     small = _small_limit(sizes, percent, frequencies)
-    first = sizes.where("n_shingles > 0").groupBy("n_shingles", "fingerprint").agg(F.min("doc_id").alias("first_copy"))
-    copies = materialize(sizes.drop("head", "sieve").join(first, ["n_shingles", "fingerprint"], "left").select(
-        "doc_id", "n_shingles", F.coalesce("first_copy", "doc_id").alias("first_copy")))
-
-    entries = docs.mapInArrow(_index_entries(heads, percent, small, frequencies), "key long, doc_id long, spot long, part int")
-    shared = materialize(_shared_lists(entries, percent))
-    # The first of several copies is in every list that the others are in.
-    others = copies.groupBy("doc_id").agg(F.bool_or(F.col("doc_id") == F.col("first_copy")).alias("first")).where("not first")
-    shared = without_ids(shared, materialize(others.select("doc_id")), "doc_id")
-
+    # Copies have equal sets; only the first of them is indexed and compared.
+    same = ["n_shingles", "mark_a", "mark_b"]
+    classes = materialize(sizes.where("n_shingles > 0").groupBy(*same).agg(
+        F.min("doc_id").alias("first_copy"), F.count("*").alias("copies")))
+    named = with_columns_of(sizes.select("doc_id", *same), classes.where("copies > 1"), same)
+    others = materialize(named.where("doc_id <> first_copy").select("doc_id").distinct())
+
+    indexed = without_ids(docs, others, "doc_id").mapInArrow(
+        _index_entries(heads, percent, small, frequencies), "key long, doc_id long, spot long, part int")
+    shared = materialize(_shared_lists(indexed, percent))
     sieves = sizes.select("doc_id", "sieve")
-    same = copies.where("doc_id <> first_copy").select("doc_id", "first_copy")
-    compared = materialize(_first_copies(_leader_pairs(shared, percent), copies))
-    links = materialize(same.union(_linked(docs, sieves, compared, shingle_words, percent)))
-    component = connected_components(links)
-    left = _first_copies(_open_pairs(shared, component, percent), copies).join(compared, ["a", "b"], "left_anti")
-    more = _linked(docs, sieves, materialize(left), shingle_words, percent)
-    component = connected_components(component.union(more))
-    return copies.join(component.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+    group = connected_components(_sieved(sieves, _leader_pairs(shared, percent), percent))
+    group = materialize(connected_components(group.union(_sieved(sieves, _open_pairs(shared, group, percent), percent))))
+    members = materialize(group.select("node", F.col("component").alias("group")).union(
+        group.select("component", "component").distinct()).withColumnRenamed("node", "doc_id"))
+    linked = set_components(shingle_rows(with_columns_of(docs, members, "doc_id"), shingle_words), percent)
+
+    found = classes.join(linked.withColumnRenamed("node", "first_copy"), "first_copy", "left").where(
+        "copies > 1 or component is not null").select(*same, F.coalesce("component", "first_copy").alias("component"))
+    return with_columns_of(sizes.select("doc_id", *same), materialize(found), same, "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
