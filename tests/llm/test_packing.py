@@ -27,6 +27,13 @@ def test_same_ids_as_the_tokenizer_library(text):
         assert np.frombuffer(OWN.ids(t), "<u4").tolist() == EXACT.encode(t, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\u3000\t"])
+def test_very_long_white_space(space):
+    run = space * 1_000_000
+    for text in (run, "a" + run, run + "b", "a " + run + "b <|endoftext|>" + run + " ?"):
+        assert np.frombuffer(OWN.ids(text), "<u4").tolist() == EXACT.encode(text, add_special_tokens=False).ids
+
+
 def check(rows, got, size):
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in got:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -37,6 +38,9 @@ REMEMBERED_WORDS = 400_000
 # How the byte-level tokenizers split a text before they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern has to step back over white space; runs of this length are cut out first.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -55,6 +59,7 @@ class ByteTokenizer:
         special = {token["content"]: token["id"] for token in parts["added_tokens"]}
         ranks = {bytes(byte_of[c] for c in token): i for token, i in parts["model"]["vocab"].items() if token not in special}
         self._encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._unsplit = tiktoken.Encoding("unsplit", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         self._special = tuple(token for token in special if " " in token)
         self._known: dict[str, bytes] = {}
 
@@ -63,6 +68,16 @@ class ByteTokenizer:
 
     def ids(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers."""
+        out, low = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # White space is one unit, but for the last character before other text.
+            end = run.end() - (run.end() < len(text))
+            out.append(self._ids(text[low:run.start()]))
+            out.append(self._unsplit.encode_to_numpy(text[run.start():end]).astype("<u4").tobytes())
+            low = end
+        return b"".join(out) + self._ids(text[low:]) if out else self._ids(text)
+
+    def _ids(self, text: str) -> bytes:
         # A single space always starts a new unit of the split pattern; of several, the last one does.
         if "  " in text or any(token in text for token in self._special):
             return self._encode(text)
