@@ -3,7 +3,11 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.llm.texts import random_text, words
+from vibrascope.llm import quality_rules
 from vibrascope.llm.quality_rules import judge_quality, learn_rules, text_statistics
 
 SCHEMA = "doc_id long, text string"
@@ -17,7 +21,9 @@ def brute_force(text):
     return len(w), sum(map(len, w)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(repeated)
 
 
-def test_statistics_equal_brute_force(spark):
+@pytest.mark.parametrize("long_text", [quality_rules.LONG_TEXT_WORDS, 40])
+def test_statistics_equal_brute_force(spark, monkeypatch, long_text):
+    monkeypatch.setattr(quality_rules, "LONG_TEXT_WORDS", long_text)
     rng = random.Random(4)
     texts = [None, "", " ", "\n\n", "a", "a b", "a b c", "a a a", "a a a a", "a b c a b c", "é x # *$%&|<>", "x y\nx y\n x y\n\n\n",
              "spam " * 70_000]
@@ -60,3 +66,9 @@ def test_random_labels_give_no_rule():
     rng = random.Random(1)
     names = ["words", "word_length", "symbols_per_word", "repeated_lines_per_word", "repeated_word_share"]
     assert learn_rules([{n: rng.random() for n in names} | {"good": rng.random() < 0.8} for _ in range(3000)]) == []
+
+
+def test_text_of_millions_of_different_words(spark):
+    text = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(4_000_000)), lambda i: F.hex(i)))
+    docs = spark.range(1).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert [(r.n_words, r.n_repeat_words) for r in text_statistics(docs).collect()] == [(4_000_000, 0)]

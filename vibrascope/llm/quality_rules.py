@@ -23,6 +23,9 @@ SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
+# Texts of more words keep the whole hash of each window.
+LONG_TEXT_WORDS = 1 << 16
+
 # Rules are fitted on at most this many labelled documents, chosen by hash.
 LABELLED_ROWS = 40_000
 THRESHOLDS = 40
@@ -39,18 +42,24 @@ STATISTICS = {
 }
 
 
-def _repeated_words() -> tuple[Column, Column, Column]:
-    """Count the words inside a three-word window that the text holds more than once.
+def _with_repeated_windows(texts: DataFrame) -> DataFrame:
+    """Add ``starts``: the places, in order, of all three-word windows of ``words`` found at least twice.
 
-    Each window's hash is shifted left and its place put into the free bits, so one
-    sort of plain numbers brings equal windows together and keeps their places.
+    One sort brings equal windows together. Each window's hash is shifted left and its
+    place put into the free bits, so plain numbers are sorted. That would leave a long
+    text too few bits of the hash; it sorts pairs of whole hash and place.
     """
-    keys = F.expr("""slice(transform(words, (w, i) ->
-        shiftleft(xxhash64(w, get(words, i + 1), get(words, i + 2)), bits) + i), 1, greatest(n_words - 2, 0))""")
-    again = F.expr("""filter(keys, (k, i) -> shiftright(k, bits) = shiftright(get(keys, i + 1), bits)
-        or shiftright(k, bits) = shiftright(get(keys, i - 1), bits))""")
-    return keys, again, F.expr("""aggregate(transform(starts, (s, i) -> least(3L, coalesce(get(starts, i + 1) - s, 3L))),
-        0L, (total, covered) -> total + covered)""")
+    window = "xxhash64(w, get(words, i + 1), get(words, i + 2))"
+    is_long, n_windows = F.col("n_words") > LONG_TEXT_WORDS, "1, greatest(n_words - 2, 0)"
+    keys = F.sort_array(F.expr(f"slice(transform(words, (w, i) -> shiftleft({window}, bits) + i), {n_windows})"))
+    pairs = F.sort_array(F.expr(f"slice(transform(words, (w, i) -> struct({window} as hash, i as place)), {n_windows})"))
+    sorted_ = texts.withColumn("bits", F.length(F.bin("n_words"))).withColumn("keys", F.when(~is_long, keys)).withColumn(
+        "pairs", F.when(is_long, pairs))
+    short = F.expr("""transform(filter(keys, (k, i) -> shiftright(k, bits) = shiftright(get(keys, i + 1), bits)
+        or shiftright(k, bits) = shiftright(get(keys, i - 1), bits)), k -> int(k & (shiftleft(1L, bits) - 1)))""")
+    long_ = F.expr("""transform(filter(pairs, (p, i) -> p.hash = get(pairs, i + 1).hash or p.hash = get(pairs, i - 1).hash),
+        p -> p.place)""")
+    return sorted_.withColumn("starts", F.sort_array(F.when(is_long, long_).otherwise(short)))
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -62,7 +71,6 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     n_repeat_words, words in three-word windows that occur at least twice. A null
     or empty text has zero of each.
     """
-    keys, again, covered = _repeated_words()
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     words = text.withColumn("trimmed", F.btrim("text", F.lit(SPACE))).withColumn(
         "words", F.when(F.col("trimmed") == "", F.array().cast("array<string>")).otherwise(F.split("trimmed", r"[ \x09-\x0D]+")))
@@ -70,9 +78,10 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     counted = words.select(
         "doc_id", "words", F.size("words").alias("n_words"), F.length(F.array_join("words", "")).alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOLS)).alias("n_symbols"), lines.alias("lines"))
-    windows = counted.withColumn("bits", F.length(F.bin("n_words"))).withColumn("keys", F.sort_array(keys)).withColumn(
-        "starts", F.sort_array(F.transform(again, lambda k: k.bitwiseAND(F.expr("shiftleft(1L, bits) - 1")))))
-    return windows.select(
+    # Each window adds the words up to the next one.
+    covered = F.expr("""aggregate(transform(starts, (s, i) -> least(3, coalesce(get(starts, i + 1) - s, 3))),
+        0L, (total, covered) -> total + covered)""")
+    return _with_repeated_windows(counted).select(
         "doc_id", *(F.col(name).cast("long").alias(name) for name in ("n_words", "word_chars", "n_symbols")),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         covered.alias("n_repeat_words"))
@@ -186,10 +195,12 @@ def judge_quality(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABEL
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MOST_REPEATED_PERCENT)
     statistics = materialize(text_statistics(docs).withColumn("base_failed", failed))
     known = labels.where("quality in (0, 1)").select("doc_id", (F.col("quality") == 1).alias("good"))
-    sample = statistics.where("not base_failed").join(known, "doc_id").select(
-        "good", *(F.expr(value).alias(name) for name, value in STATISTICS.items())).orderBy(
-        F.xxhash64("doc_id"), *STATISTICS, "good").limit(labelled_rows)
-    rules = learn_rules([row.asDict() for row in sample.collect()])
+    labelled = statistics.where("not base_failed").join(known, "doc_id").withColumn("place", F.shiftrightunsigned(F.xxhash64("doc_id"), 2))
+    labelled = labelled.select("place", "good", *(F.expr(value).alias(name) for name, value in STATISTICS.items()))
+    # Only rows below this hash can be among the first, so each partition sorts a few of its own.
+    share = min(1.0, 1.2 * labelled_rows / max(1, labelled.count()) + 0.001)
+    sample = labelled.where(F.col("place") <= int(share * 2**62)).orderBy("place", *STATISTICS, "good").limit(labelled_rows)
+    rules = learn_rules([row.asDict() for row in sample.drop("place").collect()])
     return statistics.withColumn("rejected_by", F.when(~F.col("base_failed"), rejected_by(rules))).withColumn(
         "kept", ~F.col("base_failed") & F.col("rejected_by").isNull())
 
