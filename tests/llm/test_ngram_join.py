@@ -77,20 +77,20 @@ def test_odd_tables(spark):
 
 
 def test_similar_but_unlinked_documents_are_not_paired(spark):
-    """2,000 texts that share half of their words, none linked: the second pass joins no pairs of them."""
+    """2,000 texts that share most of their words, none linked: no step has a row for every pair."""
     rng = random.Random(6)
     common = random_text(rng, 50)
     rows = [(doc, common + random_text(rng, 20)) for doc in range(2000)]
-    joined = []
-    original = ngram_join._open_pairs
+    connected = []
+    original = ngram_join._connected
 
     def counted(*args):
         pairs = original(*args)
-        joined.append(pairs.count())
+        connected.append(pairs.count())
         return pairs
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(ngram_join, "_open_pairs", counted)
+        patch.setattr(ngram_join, "_connected", counted)
         result = near_duplicate_components(spark.createDataFrame(rows, SCHEMA))
         assert result.where("doc_id <> component_id").count() == 0
-    assert joined[0] < 20 * len(rows)
+    assert connected[0] < 70 * len(rows)

@@ -11,20 +11,20 @@ set in that order, which every linked partner must share:
   list of each shingle is scanned.
 
 The set size at which one index gives way to the other is the one with the lowest
-estimated cost over the whole corpus. In a first pass each list connects its members
-with one leader only, so that thousands of near copies cost thousands of comparisons,
-not millions. A second pass connects members of a list that are still in different
-groups.
-
-The index only finds candidates. They are connected if their sieves allow a link: a
-sieve holds how many shingles fall in each of some hash ranges, and the smaller counts
-of two sieves add up to at least the size of the intersection. Documents connected in
-this way, directly or through others, are then compared on their whole sets.
+estimated cost over the whole corpus.
+
+The index only finds candidates. The members of a list meet inside a task, which
+returns the links that connect them and no row for every pair. Two are connected if
+the place of the key in both sets and their sieves allow a link: a sieve holds how many
+shingles fall in each of some hash ranges, and the smaller counts of two sieves add up
+to at least the size of the intersection. Documents connected in this way, directly or
+through others, are then compared on their whole sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +32,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vibrascope.llm.components import connected_components
-from vibrascope.llm.set_links import set_components, shingle_rows
+from vibrascope.llm.set_links import components_by, set_components, shingle_rows
 from vibrascope.llm.slot_counts import slot_counts, slots
-from vibrascope.llm.tables import read_table, with_columns_of, with_ids, without_ids
+from vibrascope.llm.tables import read_table, with_columns_of, without_ids
 from vibrascope.llm.words import mix, shingle_sets
 from vibrascope.session import materialize
 
@@ -65,10 +65,16 @@ def _sieve(hashes: np.ndarray) -> np.ndarray:
     return np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint16)
 
 
-def _most_common(a: np.ndarray, b: np.ndarray) -> int:
+def _coarse(sieves: list[bytes]) -> np.ndarray:
+    """The sieves with LEAST_RANGES ranges each, as a matrix."""
+    return np.stack([np.frombuffer(x, np.uint16).reshape(LEAST_RANGES, -1).sum(axis=1) for x in sieves]).astype(np.int32)
+
+
+def _most_common(a: bytes, b: bytes) -> int:
     """The largest intersection that two sets with these sieves can have."""
-    ranges = min(len(a), len(b))
-    return int(np.minimum(*(x.reshape(ranges, -1).sum(axis=1) for x in (a, b))).sum())
+    x, y = np.frombuffer(a, np.uint16), np.frombuffer(b, np.uint16)
+    ranges = min(len(x), len(y))
+    return int(np.minimum(x.reshape(ranges, -1).sum(axis=1), y.reshape(ranges, -1).sum(axis=1)).sum())
 
 
 def _shingle_heads(size: int, percent: int, frequencies) -> BatchMap:
@@ -157,76 +163,91 @@ def _index_entries(heads: BatchMap, percent: int, small: int, frequencies) -> Ba
     return entries
 
 
-def _may_link(a: str, b: str, percent: int) -> F.Column:
-    """Whether two sets can be linked if this key is the first they share."""
-    n, m = (F.shiftright(f"{x}.spot", 32) for x in (a, b))
-    most = F.least(*(size - F.col(f"{x}.spot").bitwiseAND(2**32 - 1) for size, x in ((n, a), (m, b))))
-    return (F.least(n, m) * 100 >= F.greatest(n, m) * percent) & (most * (100 + percent) >= (n + m) * percent)
-
-
-def _shared_lists(entries: DataFrame, percent: int) -> DataFrame:
-    """The entries of lists with several members. ``leader`` is the first member of
-    the entry's list, or null if the two cannot be linked through this key."""
+def _shared_lists(entries: DataFrame) -> DataFrame:
+    """The entries of lists with several members; ``first`` is the first member of each (part of a) list."""
     in_list = Window.partitionBy("key", "part").orderBy("doc_id")
-    own = F.struct("doc_id", "spot")
-    rows = entries.withColumn("own", own).withColumn(
-        "leader", F.first("own").over(in_list.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+    rows = entries.withColumn("first", F.first("doc_id").over(in_list.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
         "next", F.lead("doc_id").over(in_list))
-    return rows.where("next is not null or leader.doc_id <> doc_id or part > 0").select(
-        "key", "part", "doc_id", "spot",
-        F.when(_may_link("own", "leader", percent), F.col("leader.doc_id")).alias("leader"))
-
-
-def _leader_pairs(shared: DataFrame, percent: int) -> DataFrame:
-    """Each list member with the leader of its list, and the leaders of a split list with their first."""
-    heads = shared.where("part > 0 and leader = doc_id").withColumn("own", F.struct("doc_id", "spot"))
-    first = heads.groupBy("key").agg(F.min("own").alias("first"))
-    split = heads.join(first, "key").where(_may_link("own", "first", percent)).select(
-        "doc_id", F.col("first.doc_id").alias("other"))
-    return shared.select("doc_id", F.col("leader").alias("other")).union(split).where("doc_id <> other")
-
-
-def _open_pairs(shared: DataFrame, component: DataFrame, percent: int) -> DataFrame:
-    """Members of one list that are in different groups. Lists of near copies lie in one;
-    else all members outside the list's largest group meet the others."""
-    rows = shared.select("key", "doc_id", "spot").join(
-        component.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    sizes = rows.groupBy("key", "component").count()
-    mixed = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"),
-                                     F.count("*").alias("parts")).where("parts > 1").drop("parts")
-    rows = materialize(rows.join(mixed, "key"))
-    a, b = rows.where("component <> main").alias("a"), rows.alias("b")
-    return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
-                  & _may_link("a", "b", percent)).select(F.col("a.doc_id"), F.col("b.doc_id").alias("other"))
+    return rows.where("next is not null or first <> doc_id or part > 0").drop("next")
+
+
+@dataclass
+class Members:
+    """Members of one list or of several lists, one after the other."""
+
+    ids: np.ndarray
+    sizes: np.ndarray
+    places: np.ndarray
+    sieves: list[bytes]
+    coarse: np.ndarray
+
+    def linkable(self, i: int | np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
+        """Which of the members ``others`` may be linked with member ``i`` (or each with its own)."""
+        n, m = self.sizes[i], self.sizes[others]
+        # No key of higher rank is shared, so the sets have at most what follows this one in common.
+        most = np.minimum(n - self.places[i], m - self.places[others])
+        able = (np.minimum(n, m) * 100 >= np.maximum(n, m) * percent) & (most * (100 + percent) >= (n + m) * percent)
+        at = np.flatnonzero(able)
+        own = np.broadcast_to(i, others.shape)[at]
+        common = np.minimum(self.coarse[own], self.coarse[others[at]]).sum(axis=1)
+        able[at] = common * (100 + percent) >= (self.sizes[own] + self.sizes[others[at]]) * percent
+        for k in np.flatnonzero(able & (np.minimum(n, m) >= 2 * SIEVE_SHINGLES * LEAST_RANGES)):
+            a = int(i if np.ndim(i) == 0 else i[k])
+            both = _most_common(self.sieves[a], self.sieves[others[k]])
+            able[k] = both * (100 + percent) >= (self.sizes[a] + self.sizes[others[k]]) * percent
+        return able
+
+
+def _connections(keys: np.ndarray, members: Members, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (id, other) that connect the linkable members of whole lists (equal, adjacent ``keys``)."""
+    start = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
+    length = np.diff(np.concatenate((start, [len(keys)])))
+    leader, rows = np.repeat(start, length), np.arange(len(keys))
+    near = (leader == rows) | members.linkable(leader, rows, percent)
+    found, others = [rows[near]], [leader[near]]
+    # Members that the first of their list does not connect may be linkable with each other.
+    open_ = (np.add.reduceat((~near).astype(int), start) > 0) & (length > 2)
+    for low, n in zip(start[open_], length[open_]):
+        root = components_by(n, lambda i, left, low=low: left[members.linkable(low + i, low + left, percent)])
+        found.append(np.arange(low, low + n))
+        others.append(low + root)
+    a, b = members.ids[np.concatenate(found)], members.ids[np.concatenate(others)]
+    return a[a != b], b[a != b]
+
+
+def _connected(shared: DataFrame, sieves: DataFrame, percent: int) -> DataFrame:
+    """(doc_id, other) pairs that connect all members of a list that may be linked."""
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
+
+        def links(rows: pa.Table) -> pa.RecordBatch:
+            spots, own = rows["spot"].to_numpy(), rows["sieve"].to_pylist()
+            members = Members(rows["doc_id"].to_numpy(), spots >> 32, spots & (2**32 - 1), own, _coarse(own))
+            found, others = _connections(rows["key"].to_numpy(), members, percent)
+            return pa.record_batch([pa.array(found), pa.array(others)], ["doc_id", "other"])
 
-
-def _distinct(pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b), a < b, each once."""
-    one, two = pairs.columns
-    return pairs.where(F.col(one) != F.col(two)).select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b")).distinct()
-
-
-def _ids_of(pairs: DataFrame) -> DataFrame:
-    return materialize(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct())
-
-
-def _sieved(sieves: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The distinct pairs (a, b) without those that their sieves rule out."""
-    pairs = materialize(_distinct(pairs))
-
-    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = []
-            for pair in zip(batch.column(2), batch.column(3)):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint16) for x in pair)
-                kept.append(_most_common(a, b) * (100 + percent) >= (int(a.sum()) + int(b.sum())) * percent)
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
-
-    found = with_ids(sieves, _ids_of(pairs), "doc_id")
-    x, y = (found.select(F.col("doc_id").alias(key), F.col("sieve").alias(f"sieve_{key}")) for key in "ab")
-    return pairs.join(x, "a").join(y, "b").select("a", "b", "sieve_a", "sieve_b").mapInArrow(
-        possible, "a long, b long").distinct()
+            if not batch.num_rows:
+                continue
+            keys = batch.column(0).to_numpy()
+            # The last list may go on in the next batch.
+            border = int(np.searchsorted(keys, keys[-1]))
+            if border or (held and held[-1].column(0)[-1].as_py() != keys[-1]):
+                if held or border:
+                    yield links(pa.Table.from_batches([*held, batch.slice(0, border)]))
+                held = []
+            held.append(batch.slice(border))
+        if held:
+            yield links(pa.Table.from_batches(held))
+
+    # The members of a very long list, which is split into parts, all count as connected.
+    long_ = shared.where("part > 0")
+    first = long_.groupBy("key").agg(F.min("first").alias("least"))
+    heads = long_.select("key", "first").distinct().join(first, "key").select("first", "least")
+    rows = shared.where("part = 0").select("key", "doc_id", "spot").join(sieves.dropDuplicates(["doc_id"]), "doc_id").select(
+        "key", "doc_id", "spot", "sieve").repartition("key").sortWithinPartitions("key", "doc_id")
+    return rows.mapInArrow(connect, "doc_id long, other long").union(long_.select("doc_id", "first")).union(heads)
 
 
 def near_duplicate_components(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
@@ -258,10 +279,8 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = SHINGLE_WORD
 
     indexed = without_ids(docs, others, "doc_id").mapInArrow(
         _index_entries(heads, percent, small, frequencies), "key long, doc_id long, spot long, part int")
-    shared = materialize(_shared_lists(indexed, percent))
-    sieves = sizes.select("doc_id", "sieve")
-    group = connected_components(_sieved(sieves, _leader_pairs(shared, percent), percent))
-    group = materialize(connected_components(group.union(_sieved(sieves, _open_pairs(shared, group, percent), percent))))
+    shared = materialize(_shared_lists(indexed))
+    group = materialize(connected_components(_connected(shared, sizes.select("doc_id", "sieve"), percent)))
     members = materialize(group.select("node", F.col("component").alias("group")).union(
         group.select("component", "component").distinct()).withColumnRenamed("node", "doc_id"))
     linked = set_components(shingle_rows(with_columns_of(docs, members, "doc_id"), shingle_words), percent)
