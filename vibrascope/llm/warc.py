@@ -13,13 +13,13 @@ import base64
 import gzip
 import hashlib
 import io
-from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +30,6 @@ from vibrascope.session import materialize, shared_dir
 FILE_RECORDS = 4096
 # Index entries that one merging task holds.
 RANGE_ENTRIES = 50_000
-# Keys from which the ranges are chosen. They only balance the tasks.
-RANGE_SAMPLE = 20_000
 END_OF_RECORD = "\r\n\r\n"
 
 _ENTRY = ("url_key string, captured_at long, page_id long, payload_bytes long, payload_digest string, "
@@ -192,25 +190,19 @@ def capture_histories(index: DataFrame) -> DataFrame:
     Returns the entries with ``part`` and ``position``: sorted by both, they are in
     order over the whole archive.
     """
+    # The ranges are chosen from a sample of the stored entries, so a repeated task gets the same ones.
     index = materialize(index)
-    parts = -(-index.count() // RANGE_ENTRIES)
-    sample = sorted(map(tuple, index.select("url_key", "captured_at", "page_id").orderBy(
-        F.xxhash64("page_id")).limit(RANGE_SAMPLE).collect())) if parts > 1 else []
-    cuts = [sample[len(sample) * k // parts] for k in range(1, parts)] if sample else []
+    parts = index.count() // RANGE_ENTRIES + 1
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = zip(*(batch.column(i).to_pylist() for i in range(3)))
-            yield pa.record_batch([*batch.columns, pa.array([bisect_right(cuts, key) for key in keys], pa.int32())], [*_NAMES, "part"])
-
-    def merge(part: pd.DataFrame) -> pd.DataFrame:
-        number = part["part"].iloc[0]
+    def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        entries = pd.concat([pd.DataFrame(columns=_NAMES), *batches])
         # A file's entries are a sorted run; the shuffle may only have mixed the runs.
-        runs = [sorted(run[_NAMES].itertuples(index=False, name=None), key=_order) for _, run in part.groupby("archive")]
+        runs = [sorted(run[_NAMES].itertuples(index=False, name=None), key=_order) for _, run in entries.groupby("archive")]
         merged = pd.DataFrame(LoserTree(runs), columns=_NAMES).astype({"refers_to": "Int64"})
-        return merged.assign(part=number, position=range(len(merged)))
+        yield merged.assign(part=TaskContext.get().partitionId(), position=range(len(merged)))
 
-    return index.mapInArrow(cut, f"{_ENTRY}, part int").groupBy("part").applyInPandas(merge, f"{_ENTRY}, part int, position long")
+    ranges = index.repartitionByRange(parts, "url_key", "captured_at", "page_id")
+    return ranges.mapInPandas(merge, f"{_ENTRY}, part int, position long")
 
 
 def archive_query(spark: SparkSession, folder: str) -> DataFrame:
