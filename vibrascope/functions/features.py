@@ -14,6 +14,9 @@ has standard deviation 0 and NULL kurtosis.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -54,44 +57,79 @@ def window_matrix(samples: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return matrix, ~good
 
 
-def compute_features(x: np.ndarray, fs: float) -> dict[str, np.ndarray]:
-    """The eight features of each row of ``x`` (NaN where undefined)."""
-    w = x.shape[1]
-    mean = x.mean(axis=1)
-    centred = x - mean[:, None]
-    sq_c = centred * centred
-    m2 = sq_c.mean(axis=1)
-    m4 = (sq_c * sq_c).mean(axis=1)
-    constant = x.max(axis=1) == x.min(axis=1)
-    m2 = np.where(constant, 0.0, m2)
-    std = np.sqrt(m2)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        kurt = np.where(m2 > 0, m4 / (m2 * m2) - 3.0, np.nan)
-    sum_sq = (x * x).sum(axis=1)
-    rms = np.sqrt(sum_sq / w)
-    peak = np.abs(x).max(axis=1)
-    crest = peak / (rms + CREST_EPSILON)
-    total = x.sum(axis=1)
-    energy = w * sum_sq + total * total
-    if w % 2 == 0:
-        alternating = x[:, 0::2].sum(axis=1) - x[:, 1::2].sum(axis=1)
-        energy = energy + alternating * alternating
-    energy = energy / 2.0
-    magnitude = np.abs(np.fft.rfft(x, axis=1))
-    peak_freq = magnitude.argmax(axis=1) * (fs / w)
-    return {"mean": mean, "std": std, "rms": rms, "peak": peak, "crest_factor": crest,
-            "kurtosis": kurt, "peak_freq": peak_freq, "spectral_energy": energy}
-
-
-def feature_arrays(samples: pa.Array, fs: float) -> list[pa.Array]:
-    """Arrow arrays of the eight features of a list array of windows."""
+class _Statistics:
+    """Features of each row of ``x``, each computed when it is first asked for."""
+
+    def __init__(self, x: np.ndarray, fs: float):
+        self._x, self._fs = x, fs
+
+    @cached_property
+    def mean(self) -> np.ndarray:
+        return self._x.mean(axis=1)
+
+    @cached_property
+    def _squares(self) -> np.ndarray:
+        centred = self._x - self.mean[:, None]
+        return centred * centred
+
+    @cached_property
+    def _variance(self) -> np.ndarray:
+        constant = self._x.max(axis=1) == self._x.min(axis=1)
+        return np.where(constant, 0.0, self._squares.mean(axis=1))
+
+    @cached_property
+    def std(self) -> np.ndarray:
+        return np.sqrt(self._variance)
+
+    @cached_property
+    def kurtosis(self) -> np.ndarray:
+        m4 = (self._squares * self._squares).mean(axis=1)
+        with np.errstate(divide="ignore", invalid="ignore"):
+            return np.where(self._variance > 0, m4 / (self._variance * self._variance) - 3.0, np.nan)
+
+    @cached_property
+    def _sum_of_squares(self) -> np.ndarray:
+        return (self._x * self._x).sum(axis=1)
+
+    @cached_property
+    def rms(self) -> np.ndarray:
+        return np.sqrt(self._sum_of_squares / self._x.shape[1])
+
+    @cached_property
+    def peak(self) -> np.ndarray:
+        return np.abs(self._x).max(axis=1)
+
+    @cached_property
+    def crest_factor(self) -> np.ndarray:
+        return self.peak / (self.rms + CREST_EPSILON)
+
+    @cached_property
+    def peak_freq(self) -> np.ndarray:
+        return np.abs(np.fft.rfft(self._x, axis=1)).argmax(axis=1) * (self._fs / self._x.shape[1])
+
+    @cached_property
+    def spectral_energy(self) -> np.ndarray:
+        x, w, total = self._x, self._x.shape[1], self._x.sum(axis=1)
+        energy = w * self._sum_of_squares + total * total
+        if w % 2 == 0:
+            alternating = x[:, 0::2].sum(axis=1) - x[:, 1::2].sum(axis=1)
+            energy = energy + alternating * alternating
+        return energy / 2.0
+
+
+def compute_features(x: np.ndarray, fs: float, features: Sequence[str] = FEATURES) -> dict[str, np.ndarray]:
+    """The named features of each row of ``x`` (NaN where undefined), and no others."""
+    found = _Statistics(x, fs)
+    return {name: getattr(found, name) for name in features}
+
+
+def feature_arrays(samples: pa.Array, fs: float, features: Sequence[str] = FEATURES) -> list[pa.Array]:
+    """Arrow arrays of the named features of a list array of windows."""
     x, null_rows = window_matrix(samples)
     bad = null_rows | np.isnan(x).any(axis=1)
     x = np.where(bad[:, None], 0.0, x)
-    feats = compute_features(x, fs)
     out = []
-    for name in FEATURES:
-        v = feats[name]
+    for v in compute_features(x, fs, features).values():
         out.append(pa.array(v, type=pa.float64(), mask=bad | np.isnan(v)))
     return out
 
@@ -113,14 +151,15 @@ def _replace_column(schema: T.StructType, drop: str, add: list[T.StructField]) -
     return T.StructType([f for f in schema.fields if f.name != drop] + add)
 
 
-def with_features(windows: DataFrame, fs: float, samples_col: str = "samples") -> DataFrame:
-    """Replace the window arrays in ``samples_col`` by the eight features.
+def with_features(windows: DataFrame, fs: float, samples_col: str = "samples",
+                  features: Sequence[str] = FEATURES) -> DataFrame:
+    """Replace the window arrays in ``samples_col`` by the named features (all eight by default).
 
     Runs as one Arrow-batched pass; other columns pass through unchanged.
     """
     out_schema = _replace_column(
         windows.schema, samples_col,
-        [T.StructField(f, T.DoubleType(), True) for f in FEATURES])
+        [T.StructField(f, T.DoubleType(), True) for f in features])
     keep = [f.name for f in windows.schema.fields if f.name != samples_col]
 
     def task(batches):
@@ -128,8 +167,8 @@ def with_features(windows: DataFrame, fs: float, samples_col: str = "samples") -
             for start in range(0, whole.num_rows, KERNEL_ROWS):
                 batch = whole.slice(start, KERNEL_ROWS)
                 cols = [batch.column(c) for c in keep]
-                feats = feature_arrays(batch.column(samples_col), fs)
-                yield pa.RecordBatch.from_arrays(cols + feats, names=keep + FEATURES)
+                feats = feature_arrays(batch.column(samples_col), fs, features)
+                yield pa.RecordBatch.from_arrays(cols + feats, names=[*keep, *features])
 
     return windows.mapInArrow(task, out_schema)
 

@@ -206,8 +206,8 @@ def window_features_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def _one_feature(name: str):
     def query(spark: SparkSession, folder: str) -> DataFrame:
-        return window_features(_recordings(spark, folder)).select(
-            "filename", "window_index", name)
+        windows = segment_arrays(loaded_signals(_recordings(spark, folder)), WINDOW_SIZE, STRIDE)
+        return with_features(windows, SAMPLING_RATE_HZ, features=[name]).select("filename", "window_index", name)
     query.__name__ = f"feature_{name}_query"
     query.__doc__ = f"The {name} feature of every recording window."
     return query

@@ -386,7 +386,7 @@ def jdbc_sink_query(spark: SparkSession, folder: str) -> DataFrame:
     rows = current_windows(read_table(spark, folder, "signal_windows"))
     url = embedded_url()
     append_rows(rows, url, "SIGNAL_WINDOWS")
-    return read_rows(spark, url, "SIGNAL_WINDOWS", rows)
+    return read_rows(spark, url, "SIGNAL_WINDOWS", rows, "window_id")
 
 
 JDBC_SINK_SQL = "WITH" + CURRENT_WINDOWS_SQL + "SELECT * FROM current_windows"
