@@ -14,6 +14,7 @@ from vibrascope.plans import recordings as R
 from vibrascope.plans.samples import summarise_conditions
 from vibrascope.schemas import FEATURES
 from vibrascope.sources.jdbc import append_rows, embedded_url, read_rows
+from vibrascope.sources.recordings import only_paths
 
 COSINE = np.cos(2 * np.pi * 2 * np.arange(12) / 8)
 
@@ -87,3 +88,16 @@ def test_database_rows_are_read_in_ranges(spark):
     back = read_rows(spark, url, "ROWS_READ", rows, "window_id", task_rows=30)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(back.collect()) == sorted(rows.collect())
+
+
+def test_content_of_other_paths_is_not_read(spark, tmp_path):
+    """200 made-up recordings in 20 row groups, of which 15 are wanted."""
+    rows = spark.range(200).selectExpr("concat('/r/', lpad(id, 3, '0'), '.mat') AS path", "cast(id AS binary) AS content")
+    rows.repartitionByRange(20, "path").write.parquet(f"{tmp_path}/recordings")
+    wanted = [f"/r/{i:03}.mat" for i in (*range(3, 10), *range(190, 198))]
+    found = only_paths(spark.read.parquet(f"{tmp_path}/recordings"), wanted)
+    assert sorted(r.path for r in found.collect()) == wanted
+    plan = found._jdf.queryExecution().executedPlan()
+    assert "PushedFilters: [Or(In(path" in plan.toString()
+    leaf = plan.collectLeaves().head()
+    assert len(wanted) <= leaf.metrics().apply("numOutputRows").value() < 100

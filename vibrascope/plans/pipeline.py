@@ -40,7 +40,7 @@ from vibrascope.plans.tables import Tables
 from vibrascope.plans.windows import run_totals
 from vibrascope.schemas import FEATURES, LEDGER
 from vibrascope.session import shared_dir
-from vibrascope.sources.recordings import (open_recordings, read_recording_folder,
+from vibrascope.sources.recordings import (open_recordings, pending_content, read_recording_folder,
                                            recording_files, select_channels, with_content)
 from vibrascope.sources.tables import read_table
 
@@ -145,7 +145,7 @@ def run_load(recordings: DataFrame, tables: Tables, window_size: int = WINDOW_SI
         pending_names(files, ledger0).select("filename"), "filename", "left_semi")
     todo = tables.stage(todo, "files")
     keys = assign_keys(todo, ledger0, windows0)
-    content = open_files(todo) if open_files else with_content(todo, recordings)
+    content = open_files(todo) if open_files else pending_content(todo, recordings)
     # Decoded signals feed both the outcomes and the windows. They are kept
     # on the executors (memory, then local disk) rather than written to the
     # shared folder: a lost executor only re-decodes its own files.

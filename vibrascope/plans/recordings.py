@@ -17,7 +17,8 @@ from vibrascope.functions.features import with_features, with_magnitudes
 from vibrascope.functions.labels import base_name, label_etl, label_notebook, stem
 from vibrascope.operators.segments import check_window, segment_arrays, window_count
 from vibrascope.schemas import FEATURES
-from vibrascope.sources.recordings import (decode_variables, is_recording_path,
+from vibrascope.session import materialize
+from vibrascope.sources.recordings import (decode_variables, is_recording_path, only_paths,
                                            recording_files, select_channels, with_content)
 from vibrascope.sources.tables import read_table
 
@@ -263,13 +264,17 @@ def build_dataset_query(spark: SparkSession, folder: str) -> DataFrame:
 def dataset_preview(recordings: DataFrame, rows: int = 5) -> DataFrame:
     """The first rows of the feature dataset by file, then window number.
 
-    Every loaded file has at least one window, so the first ``rows`` loaded
-    files hold them all, and only those are cut into windows.
+    Only the first files by name are read and decoded; more of them only if those do not
+    give enough rows.
     """
-    first = (load_outcome(recordings).where(F.col("load_status") == "loaded")
-             .orderBy("filename").limit(rows).select("path"))
-    files = recordings.join(F.broadcast(first), "path", "left_semi")
-    return build_dataset(files).orderBy("file", "window_index").limit(rows)
+    files = recording_files(recordings).select("filename", "path")
+    n_files = rows
+    while True:
+        first = [row.path for row in files.orderBy("filename").limit(n_files).collect()]
+        preview = materialize(build_dataset(only_paths(recordings, first)).orderBy("file", "window_index").limit(rows))
+        if len(first) < n_files or preview.count() == rows:
+            return preview
+        n_files *= 4
 
 
 def dataset_preview_query(spark: SparkSession, folder: str) -> DataFrame:

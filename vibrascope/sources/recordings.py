@@ -12,6 +12,8 @@ cannot be decoded becomes a row with an error; it never stops the others.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
 from urllib.parse import unquote
 
 import numpy as np
@@ -45,6 +47,10 @@ CHANNEL_SCHEMA = T.StructType([
 
 # File paths of up to this many bytes in all are broadcast to the content.
 MAX_BROADCAST_BYTES = 64 << 20
+# Values in a list that Spark still passes on to a Parquet scan one by one.
+PUSHED_VALUES = 10
+# Files of a load that are looked up by path; a larger load reads the table through.
+MAX_NAMED_PATHS = 2_000
 # Output batches of decoded samples are cut at about this many values.
 MAX_VALUES_PER_BATCH = 4_000_000
 
@@ -138,6 +144,24 @@ def with_content(files: DataFrame, recordings: DataFrame,
     return recordings.select("path", "content").join(chosen, "path")
 
 
+def only_paths(recordings: DataFrame, paths: list[str]) -> DataFrame:
+    """The rows of a stored table with one of ``paths``.
+
+    The filter reaches the Parquet scan, which then skips row groups without any of them.
+    Spark passes on only short lists as they are (of a longer one just its lowest and
+    highest value), so the paths are named in several short lists.
+    """
+    groups = [paths[i:i + PUSHED_VALUES] for i in range(0, len(paths), PUSHED_VALUES)]
+    return recordings.where(reduce(or_, (F.col("path").isin(group) for group in groups), F.lit(False)))
+
+
+def pending_content(files: DataFrame, recordings: DataFrame, max_named: int = MAX_NAMED_PATHS) -> DataFrame:
+    """As :func:`with_content`, for ``files`` that may be a small part of a stored table:
+    up to ``max_named`` of them are looked up by path, so most other content is not read."""
+    paths = [row.path for row in files.select("path").limit(max_named + 1).collect()]
+    return with_content(files, only_paths(recordings, sorted(paths)) if len(paths) <= max_named else recordings)
+
+
 def _list_array(arrays: list) -> pa.Array:
     sizes = np.array([0 if a is None else a.size for a in arrays], dtype=np.int64)
     offsets = np.zeros(len(arrays) + 1, dtype=np.int32 if sizes.sum() < 2**31 else np.int64)
