@@ -92,7 +92,7 @@ def test_database_rows_are_read_in_ranges(spark):
 
 def test_content_of_other_paths_is_not_read(spark, tmp_path):
     """200 made-up recordings in 20 row groups, of which 15 are wanted."""
-    rows = spark.range(200).selectExpr("concat('/r/', lpad(id, 3, '0'), '.mat') AS path", "cast(id AS binary) AS content")
+    rows = spark.range(200).selectExpr("concat('/r/', lpad(id, 3, '0'), '.mat') AS path", "cast(cast(id AS string) AS binary) AS content")
     rows.repartitionByRange(20, "path").write.parquet(f"{tmp_path}/recordings")
     wanted = [f"/r/{i:03}.mat" for i in (*range(3, 10), *range(190, 198))]
     found = only_paths(spark.read.parquet(f"{tmp_path}/recordings"), wanted)
