@@ -15,7 +15,7 @@ import json
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -39,11 +39,28 @@ REMEMBERED_WORDS = 400_000
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The pattern has to step back over white space; runs of this length are cut out first.
-LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+LONG_RUN = 10_000
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_RUN)
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+class _Remembered(dict):
+    """Ids of words after ``prefix``, each encoded when it is first looked up."""
+
+    def __init__(self, prefix: str, encode: Callable[[str], bytes]):
+        super().__init__()
+        self._prefix, self._encode = prefix, encode
+
+    def __missing__(self, word: str) -> bytes:
+        found = self._encode(self._prefix + word)
+        if len(word) < 64:
+            if len(self) >= REMEMBERED_WORDS:
+                self.clear()
+            self[word] = found
+        return found
+
+
 class ByteTokenizer:
     """Token ids of a byte-level BPE tokenizer file (``tokenizer.json``).
 
@@ -61,13 +78,15 @@ class ByteTokenizer:
         self._encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
         self._unsplit = tiktoken.Encoding("unsplit", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         self._special = tuple(token for token in special if " " in token)
-        self._known: dict[str, bytes] = {}
+        self._first, self._later = _Remembered("", self._encode), _Remembered(" ", self._encode)
 
     def _encode(self, text: str) -> bytes:
         return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
     def ids(self, text: str) -> bytes:
         """The ids of a text as little-endian 32-bit integers."""
+        if len(text) < LONG_RUN:
+            return self._ids(text)
         out, low = [], 0
         for run in LONG_SPACE.finditer(text):
             # White space is one unit, but for the last character before other text.
@@ -81,18 +100,8 @@ class ByteTokenizer:
         # A single space always starts a new unit of the split pattern; of several, the last one does.
         if "  " in text or any(token in text for token in self._special):
             return self._encode(text)
-        known, out = self._known, []
-        for i, word in enumerate(text.split(" ")):
-            word = " " + word if i else word
-            found = known.get(word)
-            if found is None:
-                if len(known) >= REMEMBERED_WORDS:
-                    known.clear()
-                found = self._encode(word)
-                if len(word) < 64:
-                    known[word] = found
-            out.append(found)
-        return b"".join(out)
+        first, *later = text.split(" ")
+        return self._first[first] + b"".join(map(self._later.__getitem__, later))
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKENS,
