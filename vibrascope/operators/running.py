@@ -30,11 +30,11 @@ def running(df: DataFrame, group: str, order: str, value: str, how: str, out: st
     NULL values are passed over. ``df`` is read twice, so pass a stored or materialised one.
     """
     aggregate = _AGGREGATE[how]
-    frame = (0, Window.unboundedFollowing) if backwards else (Window.unboundedPreceding, 0)
-    others = (1, Window.unboundedFollowing) if backwards else (Window.unboundedPreceding, -1)
+    # Spark recomputes a frame that ends with the partition for every row, so the order is turned instead.
+    along = F.desc if backwards else F.asc
     rows = df.withColumn("_bucket", F.floor(F.col(order) / F.lit(bucket_size)))
     carried = rows.groupBy(group, "_bucket").agg(aggregate(value).alias("_all")).select(
-        group, "_bucket", aggregate("_all").over(Window.partitionBy(group).orderBy("_bucket").rowsBetween(*others)).alias("_carried"))
-    inside = aggregate(value).over(Window.partitionBy(group, "_bucket").orderBy(order).rowsBetween(*frame))
+        group, "_bucket", aggregate("_all").over(Window.partitionBy(group).orderBy(along("_bucket")).rowsBetween(Window.unboundedPreceding, -1)).alias("_carried"))
+    inside = aggregate(value).over(Window.partitionBy(group, "_bucket").orderBy(along(order)).rowsBetween(Window.unboundedPreceding, 0))
     return rows.withColumn("_inside", inside).join(carried, [group, "_bucket"]).select(
         *df.columns, _combined(how, F.col("_inside"), F.col("_carried")).alias(out))
