@@ -4,6 +4,9 @@ New ids are ``max(used id) + 1 + index``, where the index numbers the new
 names 0..n-1 deterministically. The index is computed without a global
 single-task sort: names are hashed into buckets, only per-bucket counts go
 to the driver, and names are ranked inside their own bucket.
+
+New windows get ids above those of all other files' windows, so how large file
+ids are does not matter.
 """
 
 from __future__ import annotations
@@ -52,3 +55,15 @@ def assign_keys(names: DataFrame, ledger: DataFrame, windows: DataFrame) -> Data
     new = dense_index(new, "filename", "_i").select(
         "filename", (F.lit(base + 1) + F.col("_i")).alias("file_id"), F.lit(True).alias("is_new"))
     return old.select("filename", F.col("file_id").cast("long"), "is_new").unionByName(new)
+
+
+def number_windows(new: DataFrame, windows: DataFrame, files: DataFrame) -> DataFrame:
+    """``new`` with a ``window_id`` that no window of another file has.
+
+    ``new`` (unique in file_id, window_index) replaces all ``windows`` of ``files`` (distinct
+    file_id). As only the windows that stay count, the same replacement gives the same ids again.
+    """
+    highest = windows.join(files, "file_id", "left_anti").agg(F.max("window_id")).first()[0] or 0
+    places = dense_index(files, "file_id", "_place")
+    number = F.lit(highest + 1) + F.col("window_index").cast("long") * F.lit(files.count()) + F.col("_place")
+    return new.join(places, "file_id").withColumn("window_id", number.cast("long")).drop("_place")

@@ -14,8 +14,8 @@ Steps of one run with run time T:
 7. Write the final ledger rows; report run totals.
 
 A run stopped anywhere is completed by the next one: pending rows keep
-their ids, window ids are ``file_id·2^32 + window_index``, and windows are
-replaced, not appended, so nothing is duplicated.
+their ids, and windows are replaced, not appended, so nothing is duplicated.
+Window ids depend only on the files loaded and the windows that stay.
 """
 
 from __future__ import annotations
@@ -48,7 +48,6 @@ log = logging.getLogger(__name__)
 
 # Fixed run time of the registered example runs, so their results repeat.
 EXAMPLE_RUN_TIME = dt.datetime(2027, 1, 1)
-WINDOW_ID_SHIFT = 32
 
 
 @dataclass
@@ -111,14 +110,12 @@ def upsert_ledger(ledger: DataFrame, outcomes: DataFrame, run_ts: dt.datetime,
 
 def new_windows_of(channels: DataFrame, keys: DataFrame, run_ts: dt.datetime,
                    window_size: int, stride: int, sampling_rate: float) -> DataFrame:
-    """Feature rows to store for the loaded files of ``channels``."""
+    """Feature rows to store for the loaded files of ``channels``, still without window ids."""
     loaded = outcomes_of(channels, window_size, stride).where(F.col("load_status") == "loaded")
     feats = features_of_signals(loaded.select("filename", "samples"), window_size, stride,
                                 sampling_rate)
     return (feats.join(keys.select("filename", "file_id"), "filename")
-            .select(((F.col("file_id") * F.lit(2 ** WINDOW_ID_SHIFT)) + F.col("window_index"))
-                    .cast("long").alias("window_id"),
-                    "file_id", "window_index", *FEATURES,
+            .select("file_id", "window_index", *FEATURES,
                     label_etl(F.col("filename")).alias("label"),
                     F.lit(run_ts).cast("timestamp_ntz").alias("created_at"), "filename"))
 

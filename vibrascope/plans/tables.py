@@ -18,9 +18,10 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vibrascope.operators.keys import number_windows
 from vibrascope.schemas import LEDGER, WINDOWS
 
 LEDGER_TABLE = "source_files"
@@ -39,6 +40,11 @@ DEFAULTS = {
 SCHEMAS = {LEDGER_TABLE: LEDGER, WINDOWS_TABLE: WINDOWS}
 
 
+def _bucket(file_id: Column) -> Column:
+    """Partition of a file's windows; beyond the range of the column, numbers start again."""
+    return (F.floor(file_id / F.lit(FILES_PER_BUCKET)) % F.lit(2 ** 31)).cast("int")
+
+
 def _ddl(table: str) -> str:
     cols = []
     for f in SCHEMAS[table].fields:
@@ -170,24 +176,22 @@ class Tables:
         """Rows with their bucket, dealt out by it so that each bucket gets few
         files; adaptive execution splits a bucket that is too large for a task."""
         rows = cls.with_defaults(windows, WINDOWS_TABLE)
-        return rows.withColumn(
-            "file_bucket", F.floor(F.col("file_id") / F.lit(FILES_PER_BUCKET)).cast("int")
-        ).hint("rebalance", "file_bucket")
+        return rows.withColumn("file_bucket", _bucket(F.col("file_id"))).hint("rebalance", "file_bucket")
 
     def replace_windows(self, new_windows: DataFrame, file_ids: DataFrame) -> None:
         """Remove every stored window of the ``file_ids`` rows and add
-        ``new_windows``.
+        ``new_windows``, which get their window ids here.
 
         Only the buckets holding those files are rewritten, each of them whole.
         """
         ids = file_ids.select(F.col("file_id").cast("long")).distinct()
-        buckets = sorted(r[0] for r in ids.select(
-            F.floor(F.col("file_id") / F.lit(FILES_PER_BUCKET)).cast("int")).distinct().collect())
+        buckets = sorted(r[0] for r in ids.select(_bucket(F.col("file_id"))).distinct().collect())
         if not buckets:
             return
         old = (self.spark.table(self.windows_name).where(F.col("file_bucket").isin(buckets))
                .join(ids, "file_id", "left_anti").drop("file_bucket"))
-        merged = self._with_bucket(old.unionByName(new_windows.select(*old.columns)))
+        numbered = number_windows(new_windows, self.windows(), ids)
+        merged = self._with_bucket(old.unionByName(numbered.select(*old.columns)))
         staged = self.stage(merged, "windows", partition_by="file_bucket")
         self._check_required(staged, WINDOWS_TABLE)
         self._overwrite(self.windows_name, self._staged[-1][1])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vibrascope.operators.current import current_windows
-from vibrascope.operators.keys import assign_keys
+from vibrascope.operators.keys import assign_keys, number_windows
 from vibrascope.plans.pipeline import EXAMPLE_RUN_TIME, new_windows_of, upsert_ledger
 from vibrascope.plans.recordings import SAMPLING_RATE_HZ, STRIDE, WINDOW_SIZE, outcomes_of
 from vibrascope.plans.versions import TableVersions, stored_version
@@ -42,6 +42,7 @@ def reload_version(recordings: DataFrame, versions: TableVersions, run_ts: dt.da
     outcomes = materialize(outcomes_of(channels, window_size, stride).drop("samples").join(keys, "filename"))
     new = materialize(new_windows_of(channels, outcomes, run_ts, window_size, stride, sampling_rate).drop("filename"))
     loaded = outcomes.where("load_status = 'loaded'").select("file_id")
+    new = number_windows(new, windows, loaded)
     versions.commit({"source_files": upsert_ledger(ledger, outcomes, run_ts, sampling_rate),
                      "signal_windows": windows.join(loaded, "file_id", "left_anti").unionByName(new.select(*windows.columns))})
 
