@@ -11,8 +11,8 @@ from tests.conftest import assert_same, data_dir, duck
 from vibrascope.operators.running import running
 from vibrascope.plans.backtest import ALARM_BACKTEST_SQL, alarm_backtest, alarm_backtest_query
 from vibrascope.plans.onset import ENERGY_ONSET_SQL, energy_onset, energy_onset_query
-from vibrascope.plans.outages import (GATEWAY_OUTAGES_SQL, PACKET_SCHEMA, gateway_outages_query, outages, packets_of,
-                                      store_packets)
+from vibrascope.plans.outages import (GATEWAY_OUTAGES_SQL, PACKET_SCHEMA, first_arrivals, gateway_outages_query, outages,
+                                      packets_of, store_packets)
 from vibrascope.streaming.sample_stream import SAMPLES_SCHEMA, samples_stream
 
 START = dt.datetime(2026, 5, 1)
@@ -65,6 +65,16 @@ def test_outages_of_a_stream_that_stops(spark, tmp_path):
         (3, 5, 2, 1, START + dt.timedelta(seconds=62)), (8, 9, 0, 2, late)]
 
 
+def test_outages_of_samples_in_any_order(spark, sf001):
+    """Packets stay whole, and count position by position only where they overlap."""
+    samples = spark.read.parquet(f"{sf001}/signal_samples.parquet")
+    packets = packets_of(samples)
+    assert first_arrivals(packets).count() * 20 < samples.count()
+    mixed = packets_of(samples.orderBy("amplitude"))
+    for given in (mixed, packets.unionByName(mixed)):
+        assert_same(outages(given), duck(sf001), GATEWAY_OUTAGES_SQL)
+
+
 def test_empty_tables(spark, sf0001):
     windows, ledger = (spark.read.parquet(f"{sf0001}/{t}.parquet").limit(0) for t in ("signal_windows", "source_files"))
     assert energy_onset(windows, ledger).count() == alarm_backtest(windows).count() == 0

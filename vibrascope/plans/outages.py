@@ -8,6 +8,8 @@ report can be made from the stored packets at any time, also while the stream go
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -20,16 +22,31 @@ LATE_AFTER_SECONDS = 60
 PACKET_SCHEMA = "filename string, first_idx long, last_idx long, received_at timestamp_ntz, epoch long"
 
 
+def _fold(batches):
+    """Neighbouring rows that continue a packet, as one row. Packets end at fixed positions too."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        filename, sample_idx, received_at = batch.columns
+        name = filename.dictionary_encode().indices.fill_null(-1).to_numpy(zero_copy_only=False)
+        place = sample_idx.to_numpy()
+        time = received_at.cast(pa.int64()).fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
+        cut = (np.diff(name) != 0) | (np.diff(time) != 0) | (np.diff(place) != 1) | (place[1:] % DEFAULT_BUCKET == 0)
+        first = np.flatnonzero(np.concatenate([[True], cut]))
+        last = np.append(first[1:], len(place)) - 1
+        yield pa.RecordBatch.from_arrays(
+            [filename.take(pa.array(first)), pa.array(place[first]), pa.array(place[last]), received_at.take(pa.array(first))],
+            names=["filename", "first_idx", "last_idx", "received_at"])
+
+
 def packets_of(samples: DataFrame) -> DataFrame:
-    """Neighbouring positions of a file that arrived at the same time, as one row each.
-    Packets are also cut at fixed positions, so that no task gets a whole file."""
-    keys = ["filename", "received_at", "_bucket"]
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy("sample_idx"))
-    arrivals = samples.select("filename", "sample_idx", "received_at").distinct()
-    return (arrivals.withColumn("_bucket", F.floor(F.col("sample_idx") / F.lit(DEFAULT_BUCKET)))
-            .withColumn("_run", F.col("sample_idx") - place).groupBy(*keys, "_run")
-            .agg(F.min("sample_idx").alias("first_idx"), F.max("sample_idx").alias("last_idx"))
-            .select("filename", "first_idx", "last_idx", "received_at"))
+    """Positions of a file that arrived at the same time and lie next to each other, as one row each.
+
+    Samples are stored packet by packet, so they are joined where they are read and only packets
+    are shuffled. Samples in any other order give more and shorter packets, with the same outages.
+    """
+    arrivals = samples.where(F.col("sample_idx").isNotNull()).select("filename", "sample_idx", "received_at")
+    return arrivals.mapInArrow(_fold, "filename string, first_idx long, last_idx long, received_at timestamp_ntz").distinct()
 
 
 def store_packets(samples: DataFrame, packets: str, checkpoint: str) -> None:
@@ -45,25 +62,39 @@ def store_packets(samples: DataFrame, packets: str, checkpoint: str) -> None:
         raise query.exception()
 
 
+def first_arrivals(packets: DataFrame) -> DataFrame:
+    """Stretches of positions with the time at which they first arrived: packets as they are,
+    but position by position where packets overlap. Packets are cut as by :func:`packets_of`."""
+    in_block = Window.partitionBy("filename", F.floor(F.col("first_idx") / F.lit(DEFAULT_BUCKET))).orderBy("first_idx")
+    before = F.max("last_idx").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
+    overlaps = F.coalesce(before >= F.col("first_idx"), F.lit(False)) | F.coalesce(
+        F.lead("first_idx").over(in_block) <= F.col("last_idx"), F.lit(False))
+    once = packets.groupBy("filename", "first_idx", "last_idx").agg(F.min("received_at").alias("arrived"))
+    places = F.when(F.col("_overlaps"), F.sequence("first_idx", "last_idx")).otherwise(F.array("first_idx"))
+    return (once.withColumn("_overlaps", overlaps)
+            .select("filename", "arrived", F.explode(places).alias("first_idx"), F.when(~F.col("_overlaps"), F.col("last_idx")).alias("_last"))
+            .groupBy("filename", "first_idx").agg(F.coalesce(F.max("_last"), "first_idx").alias("last_idx"), F.min("arrived").alias("arrived")))
+
+
 def outages(packets: DataFrame, late_after: int = LATE_AFTER_SECONDS, bucket_size: int = DEFAULT_BUCKET) -> DataFrame:
     """Longest runs of positions that never arrived or arrived late.
 
     A position's first arrival counts. It is late if that is more than ``late_after``
-    seconds after the arrival of some higher position of the file. A file's last position is
-    never late, so each outage ends before a position that came in time.
+    seconds after the arrival of some higher position of the file, so all positions of a stretch
+    that arrived at once are late or none. A file's last position is never late, so each outage
+    ends before a position that came in time.
     """
-    positions = materialize(packets.select("filename", F.explode(F.sequence("first_idx", "last_idx")).alias("sample_idx"), "received_at")
-                            .groupBy("filename", "sample_idx").agg(F.min("received_at").alias("arrived")))
-    seen = running(positions, "filename", "sample_idx", "arrived", "min", "from_here", backwards=True, bucket_size=bucket_size)
+    stretches = materialize(first_arrivals(packets))
+    seen = running(stretches, "filename", "first_idx", "arrived", "min", "from_here", backwards=True, bucket_size=bucket_size)
     late = F.col("arrived") > F.col("from_here") + F.make_dt_interval(secs=F.lit(late_after))
-    marked = materialize(seen.select("filename", "sample_idx", "arrived", late.alias("late"),
-                                     F.when(~late, F.col("sample_idx")).alias("in_time")))
+    marked = materialize(seen.select(*stretches.columns, late.alias("late"), F.when(~late, F.col("first_idx")).alias("in_time")))
     # Late positions belong to the outage that ends at the next position that came in time.
-    ended = running(marked, "filename", "sample_idx", "in_time", "min", "end", backwards=True, bucket_size=bucket_size)
-    rows = previous_value(ended, "filename", "sample_idx", "sample_idx", "before", bucket_size)
-    start = F.coalesce(F.col("before") + 1, F.col("sample_idx"))
-    return (rows.withColumn("start", start).where(F.col("late") | (F.col("start") < F.col("sample_idx")))
-            .groupBy("filename", "end").agg(F.min("start").alias("first_idx"), F.count_if("late").alias("n_late"),
+    ended = running(marked, "filename", "first_idx", "in_time", "min", "end", backwards=True, bucket_size=bucket_size)
+    rows = previous_value(ended, "filename", "first_idx", "last_idx", "before", bucket_size)
+    start = F.coalesce(F.col("before") + 1, F.col("first_idx"))
+    n_late = F.sum(F.when(F.col("late"), F.col("last_idx") - F.col("first_idx") + 1).otherwise(0))
+    return (rows.withColumn("start", start).where(F.col("late") | (F.col("start") < F.col("first_idx")))
+            .groupBy("filename", "end").agg(F.min("start").alias("first_idx"), n_late.alias("n_late"),
                                             F.max(F.when(F.col("late"), F.col("arrived"))).alias("recovered_at"))
             .select("filename", "first_idx", (F.col("end") - 1).alias("last_idx"),
                     (F.col("end") - F.col("first_idx") - F.col("n_late")).alias("n_missing"), "n_late", "recovered_at"))
