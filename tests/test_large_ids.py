@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.matwriter import mat_bytes
 from vibrascope.plans.pipeline import full_reload_query, incremental_load_query
+from vibrascope.plans.streams import streaming_ingest_query
 from vibrascope.plans.tables import Tables
 from vibrascope.schemas import FEATURES, LEDGER, WINDOWS
 
@@ -44,6 +45,7 @@ LEDGER_COLUMNS = ["filename", "file_id", "load_status", "n_windows"]
 @pytest.mark.parametrize("query, columns, expected", [
     (full_reload_query, LEDGER_COLUMNS, LEDGER_ROWS),
     (incremental_load_query, LEDGER_COLUMNS, LEDGER_ROWS),
+    (streaming_ingest_query, LEDGER_COLUMNS, LEDGER_ROWS),
 ])
 def test_loads(spark, folder, query, columns, expected):
     assert sorted(tuple(r) for r in query(spark, folder).select(columns).collect()) == expected
