@@ -12,6 +12,7 @@ from tests.matwriter import mat_bytes
 from vibrascope.plans.pipeline import full_reload_query, incremental_load_query
 from vibrascope.plans.streams import streaming_ingest_query
 from vibrascope.plans.tables import Tables
+from vibrascope.plans.versioned_reload import versioned_reload_query
 from vibrascope.schemas import FEATURES, LEDGER, WINDOWS
 
 LARGE = 2 ** 41
@@ -46,6 +47,8 @@ LEDGER_COLUMNS = ["filename", "file_id", "load_status", "n_windows"]
     (full_reload_query, LEDGER_COLUMNS, LEDGER_ROWS),
     (incremental_load_query, LEDGER_COLUMNS, LEDGER_ROWS),
     (streaming_ingest_query, LEDGER_COLUMNS, LEDGER_ROWS),
+    (versioned_reload_query, ["filename", "windows_before", "windows_after", "n_added", "n_changed"],
+     [("IR007_1.mat", 2, 3, 1, 2), ("Normal_1.mat", 0, 1, 1, 0)]),
 ])
 def test_loads(spark, folder, query, columns, expected):
     assert sorted(tuple(r) for r in query(spark, folder).select(columns).collect()) == expected
