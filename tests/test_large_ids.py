@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.matwriter import mat_bytes
-from vibrascope.plans.pipeline import full_reload_query, incremental_load_query
+from vibrascope.plans.pipeline import full_reload_query, incremental_load_query, windows_replace_query
 from vibrascope.plans.streams import streaming_ingest_query
 from vibrascope.plans.tables import Tables
 from vibrascope.plans.versioned_reload import versioned_reload_query
@@ -49,6 +49,8 @@ LEDGER_COLUMNS = ["filename", "file_id", "load_status", "n_windows"]
     (streaming_ingest_query, LEDGER_COLUMNS, LEDGER_ROWS),
     (versioned_reload_query, ["filename", "windows_before", "windows_after", "n_added", "n_changed"],
      [("IR007_1.mat", 2, 3, 1, 2), ("Normal_1.mat", 0, 1, 1, 0)]),
+    (windows_replace_query, ["filename", "file_id", "window_index"],
+     [("IR007_1.mat", LARGE, 0), ("IR007_1.mat", LARGE, 1), ("IR007_1.mat", LARGE, 2), ("Normal_1.mat", LARGE + 1, 0)]),
 ])
 def test_loads(spark, folder, query, columns, expected):
     assert sorted(tuple(r) for r in query(spark, folder).select(columns).collect()) == expected
